@@ -11,7 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import pca, selection, vectors
+from ..operators import neighbors, pca, selection, umap, vectors
 from ..session import shared_path
 
 STUDY_COMMUNITIES = ["StreetVoices", "dailychatter"]
@@ -88,3 +88,16 @@ def pca_reduce(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:
 
 def pca_explained_variance(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:
     return pca.explained_variance_frame(table(spark, tables_dir, "post_vectors"), k)
+
+
+def knn_graph(spark: SparkSession, tables_dir: str, k: int = 60) -> DataFrame:
+    return neighbors.knn_graph(table(spark, tables_dir, "post_vectors"), k)
+
+
+def core_distances(spark: SparkSession, tables_dir: str, min_samples: int = 75) -> DataFrame:
+    return neighbors.core_distances(table(spark, tables_dir, "post_coords"), min_samples)
+
+
+def umap_fuzzy_graph(spark: SparkSession, tables_dir: str, k: int = 60) -> DataFrame:
+    knn = neighbors.knn_graph(table(spark, tables_dir, "post_vectors"), k)
+    return umap.fuzzy_graph(knn, k)

@@ -81,3 +81,31 @@ def is_local_path(path: str) -> bool:
 
 def exists(path: str) -> bool:
     return os.path.exists(local_path(path))
+
+
+_SHIPPED_ATTR = "_postlens_shipped"
+
+
+def ensure_importable(spark: SparkSession) -> None:
+    """Make this package importable in Python tasks (as ``--py-files`` would).
+
+    Jobs that run NumPy or Arrow code inside tasks pickle functions of this package by
+    reference, so executors need the package.  When it is not installed there, a zip of
+    it is written once per application below the shared folder and added to the context.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, _SHIPPED_ATTR, False):
+        return
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = local_path(shared_path(spark, "postlens-pyfiles", f"postlens-{uuid.uuid4().hex}.zip"))
+    os.makedirs(os.path.dirname(target), exist_ok=True)
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(target)
+    setattr(sc, _SHIPPED_ATTR, True)
