@@ -72,6 +72,14 @@ def read_dump_files(spark: SparkSession, files: dict[str, str]) -> DataFrame:
     return paths.repartition(max(1, len(rows)), "file_name").mapInArrow(_read_files, LINES_SCHEMA)
 
 
+def _compress(data: bytes, params) -> bytes:
+    """One zstd frame of unknown size, so the frame keeps the requested window."""
+    import zstandard
+
+    cobj = zstandard.ZstdCompressor(compression_params=params).compressobj()
+    return cobj.compress(data) + cobj.flush()
+
+
 def _file_key(name: str) -> str:
     return hashlib.sha1(name.encode("utf-8")).hexdigest()[:16]
 
@@ -84,13 +92,12 @@ def _compress_chunks(parts_dir: str, window_log: int | None, level: int):
         name, chunk = pdf["file_name"].iloc[0], int(pdf["_chunk"].iloc[0])
         params = zstandard.ZstdCompressionParameters.from_level(
             level, window_log=window_log or 0, enable_ldm=bool(window_log and window_log > 27))
-        cctx = zstandard.ZstdCompressor(compression_params=params)
         data = "".join(line + "\n" for line in pdf["line"]).encode("utf-8")
         folder = os.path.join(local_path(parts_dir), _file_key(name))
         os.makedirs(folder, exist_ok=True)
         target = os.path.join(folder, f"{chunk:010d}.zst")
         with open(target, "wb") as fh:
-            fh.write(cctx.compress(data))
+            fh.write(_compress(data, params))
         return pd.DataFrame({"file_name": [name], "chunk": [chunk], "lines": [len(pdf)],
                              "part": [target]})
     return run
@@ -113,11 +120,10 @@ def _concatenate(out_dir: str, unterminated: frozenset):
                     # Re-encode the last frame without its final LF.
                     text = zstandard.ZstdDecompressor(max_window_size=MAX_WINDOW) \
                         .stream_reader(data, read_across_frames=True).read()
-                    params = zstandard.get_frame_parameters(data)
-                    wl = max(10, (params.window_size - 1).bit_length())
+                    wl = max(10, (zstandard.get_frame_parameters(data).window_size - 1).bit_length())
                     cparams = zstandard.ZstdCompressionParameters.from_level(
                         3, window_log=wl, enable_ldm=wl > 27)
-                    data = zstandard.ZstdCompressor(compression_params=cparams).compress(text[:-1])
+                    data = _compress(text[:-1], cparams)
                 out.write(data)
                 os.remove(part)
         return pd.DataFrame({"file_name": [name], "lines": [int(pdf["lines"].sum())],
