@@ -11,7 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import neighbors, pca, selection, umap, vectors
+from ..operators import hdbscan, neighbors, pca, selection, umap, vectors
 from ..session import shared_path
 
 STUDY_COMMUNITIES = ["StreetVoices", "dailychatter"]
@@ -101,3 +101,13 @@ def core_distances(spark: SparkSession, tables_dir: str, min_samples: int = 75)
 def umap_fuzzy_graph(spark: SparkSession, tables_dir: str, k: int = 60) -> DataFrame:
     knn = neighbors.knn_graph(table(spark, tables_dir, "post_vectors"), k)
     return umap.fuzzy_graph(knn, k)
+
+
+def mutual_reachability_mst(spark: SparkSession, tables_dir: str, min_samples: int = 75) -> DataFrame:
+    return hdbscan.mutual_reachability_mst(table(spark, tables_dir, "post_coords"), min_samples)
+
+
+def hdbscan_cluster(spark: SparkSession, tables_dir: str, min_cluster_size: int = 200,
+                    min_samples: int = 75, max_cluster_size: int = 10_000) -> DataFrame:
+    return hdbscan.hdbscan_labels(table(spark, tables_dir, "post_coords"), min_cluster_size,
+                                  min_samples, max_cluster_size)
