@@ -111,3 +111,7 @@ def hdbscan_cluster(spark: SparkSession, tables_dir: str, min_cluster_size: int
                     min_samples: int = 75, max_cluster_size: int = 10_000) -> DataFrame:
     return hdbscan.hdbscan_labels(table(spark, tables_dir, "post_coords"), min_cluster_size,
                                   min_samples, max_cluster_size)
+
+
+def approx_knn_graph(spark: SparkSession, tables_dir: str, k: int = 60) -> DataFrame:
+    return neighbors.approx_knn_graph(table(spark, tables_dir, "post_vectors"), k)
