@@ -15,6 +15,7 @@ from ..operators import hdbscan, neighbors, pca, selection, umap, vectors
 from ..session import shared_path
 
 STUDY_COMMUNITIES = ["StreetVoices", "dailychatter"]
+LAYOUT_EPOCHS = 20  # synchronous epochs of the layout jobs
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -115,3 +116,62 @@ def hdbscan_cluster(spark: SparkSession, tables_dir: str, min_cluster_size: int
 
 def approx_knn_graph(spark: SparkSession, tables_dir: str, k: int = 60) -> DataFrame:
     return neighbors.approx_knn_graph(table(spark, tables_dir, "post_vectors"), k)
+
+
+def umap_reduce(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return umap.reduce(table(spark, tables_dir, "post_vectors"), n_components=5, n_neighbors=60,
+                       min_dist=0.01, epochs=LAYOUT_EPOCHS)
+
+
+def umap_sampled(spark: SparkSession, tables_dir: str, sample_size: int = 4_000_000) -> DataFrame:
+    return umap.reduce_sampled(table(spark, tables_dir, "post_vectors"), sample_size,
+                               n_components=5, n_neighbors=60, min_dist=0.01,
+                               epochs=LAYOUT_EPOCHS)
+
+
+def embed_titles(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
+                 out: str | None = None) -> DataFrame:
+    """Encode every title (ONNX model when ``model_dir`` is given) and overwrite the store."""
+    from ..operators import embed
+    factory = (lambda: embed.OnnxEncoder(model_dir)) if model_dir else embed.HashingEncoder
+    path = _out(spark, "title-vectors", out)
+    vectors.write_vector_store(embed.embed_text(table(spark, tables_dir, "submissions"), factory), path)
+    return vectors.read_vector_store(spark, path)
+
+
+def embed_comment_bodies(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
+                         out: str | None = None) -> DataFrame:
+    from ..operators import embed
+    factory = (lambda: embed.OnnxEncoder(model_dir)) if model_dir else embed.HashingEncoder
+    path = _out(spark, "comment-vectors", out)
+    vectors.write_vector_store(embed.embed_text(table(spark, tables_dir, "comments"), factory), path)
+    return vectors.read_vector_store(spark, path)
+
+
+def discover_topics(spark: SparkSession, tables_dir: str, out: str | None = None,
+                    **kwargs) -> DataFrame:
+    from . import discover
+    kwargs.setdefault("epochs", LAYOUT_EPOCHS)
+    return discover.discover_topics(spark, table(spark, tables_dir, "submissions"),
+                                    table(spark, tables_dir, "post_vectors"),
+                                    _out(spark, "discover", out), **kwargs)
+
+
+def discover_subreddit_topics(spark: SparkSession, tables_dir: str,
+                              communities=tuple(STUDY_COMMUNITIES), out: str | None = None,
+                              **kwargs) -> DataFrame:
+    from . import discover
+    kwargs.setdefault("epochs", LAYOUT_EPOCHS)
+    posts = table(spark, tables_dir, "submissions")
+    chosen = selection.ids_by_subreddit(posts, communities)
+    vecs = selection.vectors_for_ids(table(spark, tables_dir, "post_vectors"), chosen)
+    return discover.discover_topics(spark, posts.join(chosen.select("num"), "num", "left_semi"),
+                                    vecs, _out(spark, "discover-subreddits", out), **kwargs)
+
+
+def discover_comment_topics(spark: SparkSession, tables_dir: str, out: str | None = None,
+                            **kwargs) -> DataFrame:
+    from . import discover
+    kwargs.setdefault("epochs", LAYOUT_EPOCHS)
+    return discover.discover_comment_topics(spark, table(spark, tables_dir, "comments"),
+                                            _out(spark, "discover-comments", out), **kwargs)
