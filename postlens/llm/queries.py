@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm import id_files, packing, pieces, quality, token_counts
+from postlens.llm import id_files, near_duplicates, packing, passages, pieces, quality, token_counts, vector_search
 from postlens.session import ensure_importable, shared_path
 
 CONTEXT_TOKENS = 2048
@@ -61,3 +61,20 @@ def store_token_ids(spark: SparkSession, folder: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document, or piece of one, in sequences of 1,024 tokens."""
     return packing.pack_documents(spark, _documents(spark, folder), _tokenizer("byte_bpe_50k.json"))
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document, named by its smallest document id."""
+    return near_duplicates.near_duplicates(_documents(spark, folder))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector."""
+    ensure_importable(spark)
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return vector_search.nearest(vectors.filter("vec_id % 100 = 0"), vectors, 10)
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that an earlier document holds."""
+    return passages.remove_repeated(_documents(spark, folder).select("doc_id", "text"))
