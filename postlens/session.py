@@ -90,8 +90,8 @@ def ensure_importable(spark: SparkSession) -> None:
     """Make this package importable in Python tasks (as ``--py-files`` would).
 
     Jobs that run NumPy or Arrow code inside tasks pickle functions of this package by
-    reference, so executors need the package.  When it is not installed there, a zip of
-    it is written once per application below the shared folder and added to the context.
+    reference, so executors need the package.  Once per application, a zip of it is handed
+    to Spark, which serves it from the driver to every executor.
     """
     sc = spark.sparkContext
     if getattr(sc, _SHIPPED_ATTR, False):
@@ -99,8 +99,7 @@ def ensure_importable(spark: SparkSession) -> None:
     import zipfile
 
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = local_path(shared_path(spark, "postlens-pyfiles", f"postlens-{uuid.uuid4().hex}.zip"))
-    os.makedirs(os.path.dirname(target), exist_ok=True)
+    target = os.path.join(tempfile.mkdtemp(prefix="postlens-package-"), "postlens.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _dirs, files in os.walk(package_dir):
             for name in files:
