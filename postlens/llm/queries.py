@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm import id_files, near_duplicates, packing, passages, pieces, quality, token_counts, vector_search
+from postlens.llm import (articles, id_files, near_duplicates, packing, passages, pieces, quality, token_counts,
+                          toxicity, vector_search)
 from postlens.session import ensure_importable, shared_path
 
 CONTEXT_TOKENS = 2048
@@ -78,3 +79,21 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages that an earlier document holds."""
     return passages.remove_repeated(_documents(spark, folder).select("doc_id", "text"))
+
+
+def extract_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    ensure_importable(spark)
+    text = articles.article_text(F.col("html"))
+    return (spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url", text.alias("text"))
+            .withColumn("n_chars", F.length("text").cast("long")))
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labelled ones."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    docs = _documents(spark, folder).select("doc_id", "text")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic").filter(~held_out)
+    model = toxicity.train(docs.join(labels, "doc_id"))
+    return (docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.7).cast("int")))
