@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.llm import near_duplicates, packing, passages, quality, toxicity
-from postlens.session import ensure_importable, shared_path
+from postlens.llm.workers import prepare_workers
+from postlens.session import shared_path
 
 TOXIC = 0.7
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the word rules and compression bands."""
-    ensure_importable(spark)
+    prepare_workers(spark)
     judged = docs.select(F.struct("*").alias("doc"), quality.quality_signals(F.col("text")).alias("signals"))
     return judged.filter(quality.keeps(F.col("signals"))).select("doc.*")
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from postlens.llm import perfect_hash
 from postlens.llm.encoding import byte_encoder
-from postlens.session import ensure_importable
+from postlens.llm.workers import prepare_workers
 
 SHARD_IDS = 1 << 20
 SHARD_SCHEMA = pa.schema([
@@ -85,7 +85,7 @@ def write_id_shards(docs: DataFrame, path: str, tokenizer_path: str, end_id: int
     to each other.  Rows without a key come first and can be scanned but not looked up.
     An empty table gives a folder without shards.
     """
-    ensure_importable(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = byte_encoder(tokenizer_path)
@@ -126,7 +126,7 @@ def read_ids(spark: SparkSession, path: str, keys: list[int]) -> DataFrame:
 
     Parquet statistics of the shards' key ranges skip the other shards.
     """
-    ensure_importable(spark)
+    prepare_workers(spark)
     wanted = np.unique(np.array(keys, np.int64))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,7 +159,7 @@ def document_digests(spark: SparkSession, path: str) -> DataFrame:
     ids as little-endian unsigned 32-bit integers.  Every keyed document is read through
     its shard's index.
     """
-    ensure_importable(spark)
+    prepare_workers(spark)
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

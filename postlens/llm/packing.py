@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlens.llm.encoding import byte_encoder
-from postlens.session import ensure_importable, shared_path
+from postlens.llm.workers import prepare_workers
+from postlens.session import shared_path
 
 #: Pieces of one length that are ranked together in one task, about.
 RANK_GROUP = 1000
@@ -106,7 +107,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, keys: list[str], length: str =
     ranked in any order.  The pieces are read three times, so pass a stored table.
     """
     spark = pieces.sparkSession
-    ensure_importable(spark)
+    prepare_workers(spark)
     counts = {r[0]: r[1] for r in pieces.groupBy(length).count().collect()}  # one row per length
     plan = plan_packing(counts, capacity)
     groups = F.ceil(F.count("*") / RANK_GROUP).cast("int")
@@ -144,7 +145,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     are empty, so they give one piece with the end id.  A cut document has full pieces but
     for its first one.  The checksum covers little-endian unsigned 32-bit ids.
     """
-    ensure_importable(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     kinds = "key long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * keep_ids
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

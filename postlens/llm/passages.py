@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.llm import normal_words, ragged
-from postlens.session import ensure_importable, shared_path
+from postlens.llm.workers import prepare_workers
+from postlens.session import shared_path
 
 #: A unit ends with a line, or after one of these before white space.
 STOPS = ".!?;:,"
@@ -95,7 +96,7 @@ def remove_repeated(docs: DataFrame, key: str = "doc_id", text: str = "text", mi
     integers; null keys rank last.  Rows with the same key count as one document.
     """
     spark = docs.sparkSession
-    ensure_importable(spark)
+    prepare_workers(spark)
     named = docs.drop(spans).withColumn("_key", F.coalesce(F.col(key).cast("long"), F.lit((1 << 63) - 1)))
 
     def list_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from postlens.llm import (articles, id_files, near_duplicates, packing, passages, pieces, quality, token_counts,
                           toxicity, vector_search)
-from postlens.session import ensure_importable, shared_path
+from postlens.llm.workers import prepare_workers
+from postlens.session import shared_path
 
 CONTEXT_TOKENS = 2048
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
-    ensure_importable(spark)
+    prepare_workers(spark)
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
@@ -71,7 +72,7 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest vectors of every hundredth vector."""
-    ensure_importable(spark)
+    prepare_workers(spark)
     vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
     return vector_search.nearest(vectors.filter("vec_id % 100 = 0"), vectors, 10)
 
@@ -83,7 +84,7 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_articles(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
-    ensure_importable(spark)
+    prepare_workers(spark)
     text = articles.article_text(F.col("html"))
     return (spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url", text.alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))

@@ -17,7 +17,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 
-CHUNK_CHARS = 1 << 20
+CHUNK_CHARS = 1 << 18
 LETTER, NUMBER, SPACE, OTHER, UNASSIGNED = range(5)
 #: Code points with the White_Space property.
 WHITE_SPACE = [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029,
@@ -181,7 +181,7 @@ class RunCache:
     """
 
     def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
-                 bits: int = 21, limit: int = 1 << 23):
+                 bits: int = 20, limit: int = 1 << 22):
         self.encode, self.shift, self.limit = encode, np.uint64(64 - bits), limit
         self.keys = np.zeros(1 << bits, np.uint64)
         self.starts = np.zeros(1 << bits, np.int64)

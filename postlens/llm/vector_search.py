@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlens.session import ensure_importable
+from postlens.llm.workers import prepare_workers
 
 #: Vectors in a block, about.
 BLOCK = 2048
@@ -83,7 +83,7 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int, key: str = "vec_id",
     query is no neighbour of its own key, and finds only vectors of its own dimension.
     Vectors that are not ``usable`` take no part.  Queries with fewer candidates get all.
     """
-    ensure_importable(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     clean = {}
     for name, rows in (("query", queries), ("vector", vectors)):
         clean[name] = rows.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("v")) \
