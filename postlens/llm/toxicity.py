@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.llm import normal_words, ragged
-from postlens.session import ensure_importable
+from postlens.llm.workers import prepare_workers
 
 #: Names of groups of people, by kind.  A term is swapped for the next one of its kind.
 IDENTITY_TERMS = (
@@ -81,22 +81,16 @@ def _matrix(sets: list[np.ndarray], features: np.ndarray) -> tuple[np.ndarray, n
     return rows[known], at[known]
 
 
-def fit(sets: list[np.ndarray], labels: np.ndarray, swapped: dict[int, np.ndarray], invariance: float = 5.0,
-        sparsity: float = 1e-5, rounds: int = 400) -> Model:
-    """Fit weights by accelerated proximal gradient steps.
+def fit(features: np.ndarray, sets: list[np.ndarray], labels: np.ndarray, swapped: dict[int, np.ndarray],
+        invariance: float = 5.0, sparsity: float = 1e-5, rounds: int = 400) -> Model:
+    """Fit the weights of sorted ``features`` by accelerated proximal gradient steps.
 
-    ``sets`` holds the distinct features of each text, ``swapped`` those of the counterpart of
-    some texts.  ``invariance`` weighs the squared score changes between them.
+    ``sets`` holds the features of each text, ``swapped`` those of the counterpart of some
+    texts.  ``invariance`` weighs the squared score changes between them.
     """
     if not len(labels) or labels.min() == labels.max():
         return Model(np.zeros(0, np.uint64), np.zeros(0), 20.0 * float(labels.mean()) - 10 if len(labels) else -10.0)
-    features, column = np.unique(np.concatenate(sets), return_inverse=True)
-    label = np.repeat(labels, [len(s) for s in sets])
-    total = np.bincount(column, minlength=len(features))
-    toxic = np.bincount(column, weights=label, minlength=len(features))
     share = labels.mean()
-    evidence = (toxic - total * share) / np.sqrt(total * share * (1 - share))
-    features = features[(total >= MIN_TEXTS) & (np.abs(evidence) >= MIN_EVIDENCE)]
     rows, columns = _matrix(sets, features)
     keys = sorted(swapped)
     minus = _matrix([sets[k] for k in keys], features)
@@ -148,26 +142,53 @@ def train(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: s
     Rows without a label are left out; null texts are empty.  Without labels of both kinds, all
     texts score the same.
     """
-    ensure_importable(labelled.sparkSession)
+    prepare_workers(labelled.sparkSession)
     rows = labelled.filter(F.col(label).isNotNull())
     share = min(1.0, max_labelled / max(1, rows.count()))
-    rows = rows.filter(F.pmod(F.xxhash64(key), F.lit(1 << 20)) < int(share * (1 << 20)))
+    rows = (rows.filter(F.pmod(F.xxhash64(key), F.lit(1 << 20)) < int(share * (1 << 20)))
+            .select(F.col(label).cast("double").alias("label"), F.coalesce(text, F.lit("")).alias("text")))
+    known = _telling_features(rows)
 
     def featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = []
+            own, swapped = [], []
             for value in batch.column(1).to_pylist():
                 other = swap_terms(value)
-                sets.append([np.unique(features_of([t])[1]).tobytes() if t is not None else None
-                             for t in (value, other)])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([s[0] for s in sets], pa.binary()),
-                                              pa.array([s[1] for s in sets], pa.binary())], ["label", "own", "swapped"])
+                own.append(np.intersect1d(features_of([value])[1], known).tobytes())
+                swapped.append(None if other is None else np.intersect1d(features_of([other])[1], known).tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(own, pa.binary()),
+                                              pa.array(swapped, pa.binary())], ["label", "own", "swapped"])
 
-    found = (rows.select(F.col(label).cast("double").alias("label"), F.coalesce(text, F.lit("")).alias("text"))
-             .mapInArrow(featured, "label double, own binary, swapped binary").collect())
+    found = rows.mapInArrow(featured, "label double, own binary, swapped binary").collect()
     sets = [np.frombuffer(r.own, np.uint64) for r in found]
     swapped = {i: np.frombuffer(r.swapped, np.uint64) for i, r in enumerate(found) if r.swapped is not None}
-    return fit(sets, np.array([r.label for r in found]), swapped, invariance)
+    return fit(known, sets, np.array([r.label for r in found]), swapped, invariance)
+
+
+def _telling_features(rows: DataFrame) -> np.ndarray:
+    """Sorted features whose texts are toxic more or less often than chance explains."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            labels, texts = batch.column(0).to_numpy(), batch.column(1).to_pylist()
+            for part in ragged.text_groups(texts):
+                sets = [np.unique(features_of([t])[1]) for t in texts[part]]
+                features, column = np.unique(np.concatenate(sets), return_inverse=True)
+                toxic = np.bincount(column, np.repeat(labels[part], [len(s) for s in sets]), len(features))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(features.view(np.int64)), pa.array(np.bincount(column, minlength=len(features))),
+                     pa.array(toxic)], ["feature", "texts", "toxic"])
+
+    share = rows.agg(F.avg("label")).first()[0] or 0.0
+    spread = F.sqrt(F.col("texts") * share * (1 - share))
+    found = (rows.mapInArrow(counted, "feature long, texts long, toxic double")
+             .groupBy("feature").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
+             .filter((F.col("texts") >= MIN_TEXTS)
+                     & (F.abs(F.col("toxic") - F.col("texts") * share) >= MIN_EVIDENCE * spread))
+             .select("feature"))
+    if not 0 < share < 1:
+        return np.zeros(0, np.uint64)
+    return np.sort(np.array([r.feature for r in found.collect()], np.int64).view(np.uint64))
 
 
 def score_texts(model: Model, texts: list[str]) -> np.ndarray:
