@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from postlens.llm import normal_words, ragged
 from postlens.llm.components import connected_components
-from postlens.session import ensure_importable, shared_path
+from postlens.llm.workers import prepare_workers
+from postlens.session import shared_path
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -149,43 +150,50 @@ def _sketched(docs: DataFrame) -> DataFrame:
 
 
 def _candidates(texts: DataFrame) -> DataFrame:
-    """Pairs of distinct texts worth comparing, ``a < b``, from ``content, sketches``."""
+    """Pairs of distinct texts worth comparing, from ``content, sketches``: ``a, b, is_head``.
+
+    ``a`` is the smaller content.  ``is_head`` marks pairs with the first text of a sketch.
+    """
     spark = texts.sparkSession
     rows = texts.select("content", F.posexplode("sketches").alias("nth", "value"), "sketches").select(
         F.xxhash64("nth", "value").alias("bucket"),
         F.element_at("sketches", (F.col("nth") + 1) % SKETCHES + 1).alias("next"), "content")
 
+    def pair_batch(pairs: list[tuple]) -> pa.RecordBatch:
+        columns = list(zip(*pairs, strict=True)) or [[]] * 4
+        return pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns[:3]),
+                                           pa.array(columns[3], pa.bool_())], ["a", "b", "bucket", "is_head"])
+
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The first and last bucket may go on in other partitions, so their first rows are
         # passed on with the bucket to be linked there.
         bucket, recent, head = None, [], None
         first = True
         for batch in batches:
-            out: list[tuple[int, int | None, int | None]] = []
+            out: list[tuple[int, int | None, int | None, bool]] = []
             for key, content in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), strict=True):
                 if key != bucket:
                     if bucket is not None:
                         first = False
                     bucket, recent, head = key, [], content
                     if first:
-                        out.append((content, None, key))
+                        out.append((content, None, key, True))
                 else:
-                    out += [(min(content, x), max(content, x), None) for x in {head, *recent} if x != content]
+                    out += [(min(content, x), max(content, x), None, x == head) for x in {head, *recent} if x != content]
                 recent = [*recent[1 - NEIGHBOURS:], content]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out, strict=True)]
-                                             or [pa.array([], pa.int64())] * 3, ["a", "b", "bucket"])
+            yield pair_batch(out)
         if bucket is not None and not first:
-            yield pa.RecordBatch.from_arrays([pa.array([x], pa.int64()) for x in (head, None, bucket)],
-                                             ["a", "b", "bucket"])
+            yield pair_batch([(head, None, bucket, True)])
 
     path = shared_path(spark)
     (rows.repartitionByRange("bucket", "next", "content").sortWithinPartitions("bucket", "next", "content")
-     .mapInArrow(neighbours, "a long, b long, bucket long").distinct().write.parquet(path))
+     .mapInArrow(neighbours, "a long, b long, bucket long, is_head boolean")
+     .groupBy("a", "b", "bucket").agg(F.max("is_head").alias("is_head")).write.parquet(path))
     found = spark.read.parquet(path)
     heads = found.filter("b IS NULL").select("bucket", "a")
     across = (heads.join(heads.groupBy("bucket").agg(F.min("a").alias("b")), "bucket").filter("a != b")
-              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
-    return found.filter("b IS NOT NULL").select("a", "b").union(across.distinct())
+              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), F.lit(True).alias("is_head")))
+    return found.filter("b IS NOT NULL").select("a", "b", "is_head").union(across.distinct())
 
 
 def _word_lists(docs: DataFrame) -> DataFrame:
@@ -205,7 +213,7 @@ def _word_lists(docs: DataFrame) -> DataFrame:
     return docs.select("content", "text").mapInArrow(listed, "content long, words binary")
 
 
-def _similar(pairs: DataFrame, least: float) -> DataFrame:
+def _similar(pairs: DataFrame, words: DataFrame, least: float) -> DataFrame:
     """The pairs whose word lists reach the similarity."""
 
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,7 +222,23 @@ def _similar(pairs: DataFrame, least: float) -> DataFrame:
                     for i in range(batch.num_rows)]
             yield batch.select([0, 1]).filter(pa.array(near, pa.bool_()))
 
-    return pairs.select("a", "b", "words_a", "words_b").mapInArrow(verified, "a long, b long")
+    return (pairs.join(words.select(F.col("content").alias("a"), F.col("words").alias("words_a")), "a")
+            .join(words.select(F.col("content").alias("b"), F.col("words").alias("words_b")), "b")
+            .select("a", "b", "words_a", "words_b").mapInArrow(verified, "a long, b long"))
+
+
+def _groups(pairs: DataFrame, words: DataFrame, least: float) -> DataFrame:
+    """Components of the similar pairs: ``node, component``.
+
+    Most groups hold together through the first texts of their sketches.  Other pairs are
+    only compared if their texts are still in different groups.
+    """
+    near = connected_components(_similar(pairs.filter("is_head"), words, least))
+    group = {c: near.select(F.col("node").alias(c), F.col("component").alias(f"group_{c}")) for c in "ab"}
+    apart = (pairs.filter("NOT is_head").select("a", "b").join(group["a"], "a", "left").join(group["b"], "b", "left")
+             .filter(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b"))
+    return connected_components(near.select(F.col("node").alias("a"), F.col("component").alias("b"))
+                                .union(_similar(apart, words, least)))
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -227,7 +251,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     integers; rows without a key have a null group and count as first.
     """
     spark = docs.sparkSession
-    ensure_importable(spark)
+    prepare_workers(spark)
     named = docs.select(F.col(key).cast("long").alias("key"), F.coalesce(text, F.lit("")).alias("text"))
     path = shared_path(spark)
     _sketched(named.filter("key IS NOT NULL")).write.parquet(path)
@@ -245,9 +269,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     path = shared_path(spark)
     _word_lists(named.join(chosen, F.col("key") == F.col("first")).dropDuplicates(["content"])).write.parquet(path)
     words = spark.read.parquet(path)
-    full = (pairs.join(words.select(F.col("content").alias("a"), F.col("words").alias("words_a")), "a")
-            .join(words.select(F.col("content").alias("b"), F.col("words").alias("words_b")), "b"))
-    groups = connected_components(_similar(full, least))
+    groups = _groups(pairs, words, least)
     members = texts.select("content", "first").join(groups.withColumnRenamed("node", "content"), "content")
     smallest = members.groupBy("component").agg(F.min("first").alias("group"))
     by_content = members.join(smallest, "component").select("content", "group")
