@@ -15,7 +15,6 @@ from ..operators import hdbscan, neighbors, pca, selection, umap, vectors
 from ..session import shared_path
 
 STUDY_COMMUNITIES = ["StreetVoices", "dailychatter"]
-LAYOUT_EPOCHS = 20  # synchronous epochs of the layout jobs
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -120,13 +119,12 @@ def approx_knn_graph(spark: SparkSession, tables_dir: str, k: int = 60) -> DataF
 
 def umap_reduce(spark: SparkSession, tables_dir: str) -> DataFrame:
     return umap.reduce(table(spark, tables_dir, "post_vectors"), n_components=5, n_neighbors=60,
-                       min_dist=0.01, epochs=LAYOUT_EPOCHS)
+                       min_dist=0.01)
 
 
 def umap_sampled(spark: SparkSession, tables_dir: str, sample_size: int = 4_000_000) -> DataFrame:
     return umap.reduce_sampled(table(spark, tables_dir, "post_vectors"), sample_size,
-                               n_components=5, n_neighbors=60, min_dist=0.01,
-                               epochs=LAYOUT_EPOCHS)
+                               n_components=5, n_neighbors=60, min_dist=0.01)
 
 
 def embed_titles(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
@@ -151,7 +149,6 @@ def embed_comment_bodies(spark: SparkSession, tables_dir: str, model_dir: str |
 def discover_topics(spark: SparkSession, tables_dir: str, out: str | None = None,
                     **kwargs) -> DataFrame:
     from . import discover
-    kwargs.setdefault("epochs", LAYOUT_EPOCHS)
     return discover.discover_topics(spark, table(spark, tables_dir, "submissions"),
                                     table(spark, tables_dir, "post_vectors"),
                                     _out(spark, "discover", out), **kwargs)
@@ -161,7 +158,6 @@ def discover_subreddit_topics(spark: SparkSession, tables_dir: str,
                               communities=tuple(STUDY_COMMUNITIES), out: str | None = None,
                               **kwargs) -> DataFrame:
     from . import discover
-    kwargs.setdefault("epochs", LAYOUT_EPOCHS)
     posts = table(spark, tables_dir, "submissions")
     chosen = selection.ids_by_subreddit(posts, communities)
     vecs = selection.vectors_for_ids(table(spark, tables_dir, "post_vectors"), chosen)
@@ -172,6 +168,5 @@ def discover_subreddit_topics(spark: SparkSession, tables_dir: str,
 def discover_comment_topics(spark: SparkSession, tables_dir: str, out: str | None = None,
                             **kwargs) -> DataFrame:
     from . import discover
-    kwargs.setdefault("epochs", LAYOUT_EPOCHS)
     return discover.discover_comment_topics(spark, table(spark, tables_dir, "comments"),
                                             _out(spark, "discover-comments", out), **kwargs)
