@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -62,6 +62,13 @@ def shared_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([root, *parts])
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """The rows of ``df``, written to the shared folder and read again, which cuts their lineage."""
+    path = shared_path(df.sparkSession)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python file APIs can open a local path."""
     if path.startswith("file://"):
