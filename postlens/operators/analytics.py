@@ -137,12 +137,15 @@ def cumulative_timeline(clustered: DataFrame) -> DataFrame:
 
 
 def top_subreddits_other(clustered: DataFrame, k: int = 40) -> DataFrame:
-    """Each topic's ``k`` largest communities, then one ``Other`` row summing the rest."""
-    counts = (clustered.filter(F.col("subreddit").isNotNull())
-                       .groupBy("cluster", "subreddit").agg(_n()))
-    top = top_per_group(counts, ["cluster"], [F.col("posts").desc(), F.col("subreddit").asc()], k)
-    totals = counts.groupBy("cluster").agg(F.sum("posts").alias("_all"),
-                                           F.count(F.lit(1)).alias("_communities"))
+    """Each topic's ``k`` largest communities, then one ``Other`` row summing the rest.
+
+    Posts without a community are not counted; a topic of such posts only has an ``Other`` row of 0.
+    """
+    counts = clustered.groupBy("cluster", "subreddit").agg(_n())
+    named = F.col("subreddit").isNotNull()
+    top = top_per_group(counts.filter(named), ["cluster"], [F.col("posts").desc(), F.col("subreddit").asc()], k)
+    totals = counts.groupBy("cluster").agg(F.coalesce(F.sum(F.when(named, F.col("posts"))), F.lit(0)).alias("_all"),
+                                           F.count("subreddit").alias("_communities"))
     shown = top.groupBy("cluster").agg(F.sum("posts").alias("_shown"))
     other = (totals.join(shown, "cluster", "left")
                    .select("cluster",
@@ -305,9 +308,9 @@ WITH c AS (SELECT cluster, subreddit, count(*) AS posts FROM clustered_posts
 r AS (SELECT *, row_number() OVER (PARTITION BY cluster ORDER BY posts DESC, subreddit) AS rank FROM c)
 SELECT cluster, CAST(rank AS INTEGER) AS rank, subreddit, posts, false AS is_other FROM r WHERE rank <= 40
 UNION ALL
-SELECT cluster, CAST(least(count(*), 40) + 1 AS INTEGER), 'Other',
-       CAST(coalesce(sum(posts) FILTER (WHERE rank > 40), 0) AS BIGINT), true
-FROM r GROUP BY cluster
+SELECT t.cluster, CAST(least(count(r.rank), 40) + 1 AS INTEGER), 'Other',
+       CAST(coalesce(sum(r.posts) FILTER (WHERE r.rank > 40), 0) AS BIGINT), true
+FROM (SELECT DISTINCT cluster FROM clustered_posts) t LEFT JOIN r ON r.cluster = t.cluster GROUP BY t.cluster
 """
 
 CLUSTER_SIZE_RANKS_SQL = """

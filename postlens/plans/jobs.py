@@ -113,6 +113,11 @@ def hdbscan_cluster(spark: SparkSession, tables_dir: str, min_cluster_size: int
                                   min_samples, max_cluster_size)
 
 
+def hdbscan_cluster_planted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Density clusters of a layout whose groups are known, to check the labels of a whole run."""
+    return hdbscan.hdbscan_labels(table(spark, tables_dir, "planted_coords"))
+
+
 def approx_knn_graph(spark: SparkSession, tables_dir: str, k: int = 60) -> DataFrame:
     return neighbors.approx_knn_graph(table(spark, tables_dir, "post_vectors"), k)
 

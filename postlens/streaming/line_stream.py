@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.records import classify_lines
 from ..plans.ingest import load_classified
+from ..schemas import KINDS
 
 
 def start_staging(lines: DataFrame, kind: str, staging_path: str, checkpoint_path: str,
@@ -42,7 +43,9 @@ def staged(spark: SparkSession, staging_path: str) -> DataFrame:
     try:
         rows = spark.read.parquet(staging_path)
     except AnalysisException:
-        return spark.createDataFrame([], "file_name string, line_no long, status string")
+        columns = {f.name: f.dataType.simpleString() for k in KINDS.values() for f in k["schema"].fields if f.name != "num"}
+        return spark.createDataFrame([], "file_name string, line_no long, status string, "
+                                     + ", ".join(f"{name} {kind}" for name, kind in columns.items()))
     return rows.drop("batch_id").dropDuplicates(["file_name", "line_no"])
 
 

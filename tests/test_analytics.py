@@ -156,6 +156,8 @@ def test_top_subreddits_other(spark):
     k3 = [(r.subreddit, r.posts, r.is_other) for r in A.top_subreddits_other(df, 3).orderBy("rank").collect()]
     assert k2 == [("x", 5, False), ("y", 3, False), ("Other", 2, True)]
     assert k3 == [("x", 5, False), ("y", 3, False), ("z", 2, False), ("Other", 0, True)]
+    unnamed = spark.createDataFrame([(1, 7, None)], "num long, cluster int, subreddit string")
+    assert [tuple(r) for r in A.top_subreddits_other(unnamed, 2).collect()] == [(7, 1, "Other", 0, True)]
 
 
 def test_positions_split_hot_group(spark):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from conftest import duck_rows, duck_with, spark_rows
 from postlens.operators import records as R
 from postlens.plans import ingest as I
+from postlens.streaming.line_stream import publish
 
 # Made-up dump records for the edge cases of the strict and loose filters.
 BASE = {"title": "abcdefghijklmnopqrstu", "media": None, "score": 21, "num_comments": 11,
@@ -28,6 +29,7 @@ def changed(**kw):
 SUBMISSION_CASES = [
     (json.dumps(BASE), "kept", "kept"),
     (changed(title="a" * 20), "filtered", "kept"),
+    ('{"score": 1, "extra": 1, "extra": 2, ' + json.dumps(BASE)[1:], "kept", "kept"),
     (changed(title="😀" * 11), "filtered", "kept"),
     (changed(score=20), "filtered", "kept"),
     (changed(num_comments=10), "filtered", "kept"),
@@ -100,30 +102,40 @@ def test_append_matches_sql(spark, sf01, scratch):
     assert I.load_dumps(spark, lines, "submissions", path, FILES, True).count() == 0
 
 
-def test_restart_after_lost_journal_record(spark, sf01, scratch, monkeypatch):
-    lines = spark.read.parquet(f"{sf01}/submission_lines.parquet")
-    whole = I.load_dumps(spark, lines, "submissions", _copy(spark, sf01, f"{scratch}/a"), FILES, True)
-    expected = spark_rows(whole)
-
-    path = _copy(spark, sf01, f"{scratch}/b")
+@pytest.mark.parametrize("rows_written", [0, 2, 4])
+@pytest.mark.parametrize("between", [False, True])
+def test_restart_after_stop_in_append(spark, scratch, monkeypatch, rows_written, between):
+    """A load dies with none, some or all rows of a file appended, and the file is loaded again."""
+    a, b = FILES
+    lines = lines_frame(spark, [changed(id=f"a{i}") for i in range(4)], a).union(
+        lines_frame(spark, [changed(id=f"b{i}") for i in range(3)], b))
+    path = f"{scratch}/table"
     real = I._journal
-    calls = {"n": 0}
 
-    def failing(spark_, table_path, counts, state, first, last):
-        if state == "done" and counts.file_name == FILES[0]:
-            calls["n"] += 1
-            raise RuntimeError("stopped")  # the job dies after the append, before its record
-        return real(spark_, table_path, counts, state, first, last)
+    def stop(spark_, table_path, counts, state, first, last):
+        real(spark_, table_path, counts, state, first, last)
+        raise RuntimeError("stopped")
 
-    monkeypatch.setattr(I, "_journal", failing)
-    with pytest.raises(RuntimeError):
-        I.load_dumps(spark, lines, "submissions", path, FILES, True)
+    monkeypatch.setattr(I, "_journal", stop)
+    with pytest.raises(RuntimeError, match="stopped"):
+        I.load_dumps(spark, lines, "submissions", path, [a])
     monkeypatch.setattr(I, "_journal", real)
-    I.load_dumps(spark, lines, "submissions", path, FILES, True)
-    start = spark.read.parquet(f"{sf01}/submissions.parquet").agg(F.max("num")).collect()[0][0]
-    table = I.read_table(spark, path, "submissions").filter(F.col("num") > start)
-    assert calls["n"] == 1
-    assert spark_rows(table) == expected
+    whole = I.load_dumps(spark, lines, "submissions", f"{scratch}/whole", [a])
+    if rows_written:
+        whole.filter(F.col("num") < rows_written).write.mode("append").parquet(path)
+    order = [a, b]
+    if between:
+        if rows_written == 2:
+            with pytest.raises(RuntimeError, match="partly loaded"):
+                I.load_dumps(spark, lines, "submissions", path, [b])
+        else:
+            I.load_dumps(spark, lines, "submissions", path, [b])
+            order = [b, a] if rows_written == 0 else order
+    for _ in range(2):
+        I.load_dumps(spark, lines, "submissions", path, FILES)
+    expected = [f"{f}{i}" for f in ("a" if x == a else "b" for x in order) for i in range(4 if f == "a" else 3)]
+    table = I.read_table(spark, path, "submissions").orderBy("num").collect()
+    assert [(r.num, r.id) for r in table] == list(enumerate(expected))
 
 
 def test_rebuild_is_idempotent(spark, sf01, scratch):
@@ -133,3 +145,8 @@ def test_rebuild_is_idempotent(spark, sf01, scratch):
     second = spark_rows(I.rebuild_table(spark, lines, "submissions", path, FILES, True))
     assert first == second
     assert sorted(r[0] for r in first) == list(range(len(first)))
+
+
+def test_publish_without_staged_lines(spark, scratch):
+    for kind in ("submissions", "comments"):
+        assert publish(spark, f"{scratch}/none", kind, f"{scratch}/{kind}", ["RC_2020-07.zst"]).count() == 0
