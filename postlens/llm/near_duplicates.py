@@ -5,7 +5,12 @@ occurrence.  For several hash functions, a sketch keeps the few labelled shingle
 smallest hashes in text order, so equal sketches point to texts that agree in content and
 order.  Documents with equal text count as one.  The others are sorted by sketch and
 compared with near neighbours in that order and with the first document of their sketch, which
-takes a number of comparisons in proportion to the documents, however many share a sketch.
+joins most groups with few comparisons.
+
+Documents that still share a sketch with one of another group, such as pages of one template,
+are then matched by their rarest shingles.  Two texts that are similar enough share one among
+these, at places that leave room for the overlap they need, so no similar pair is passed over
+however many texts share a sketch.
 """
 
 from __future__ import annotations
@@ -27,8 +32,12 @@ SHINGLE = 5
 SIMILARITY = 0.8
 SKETCHES = 10
 KEPT = 3
-#: Neighbours before a document, in the order of a sketch, that it is compared with.
+#: Neighbours before a document, in the order of a sketch, that it is compared with at first.
 NEIGHBOURS = 3
+#: Counters for how common shingles are.  Any order of shingles finds all pairs; rare ones first is fastest.
+COUNTERS = 1 << 18
+#: Texts with a shingle in common that are matched against the others in one block.
+BLOCK = 1000
 _SEEDS = np.random.default_rng(5).integers(1, 1 << 63, SKETCHES, dtype=np.uint64) | np.uint64(1)
 
 
@@ -227,7 +236,90 @@ def _similar(pairs: DataFrame, words: DataFrame, least: float) -> DataFrame:
             .select("a", "b", "words_a", "words_b").mapInArrow(verified, "a long, b long"))
 
 
-def _groups(pairs: DataFrame, words: DataFrame, least: float) -> DataFrame:
+def _counter(found: np.ndarray) -> np.ndarray:
+    """The counter of each shingle."""
+    return (found * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(46)).astype(np.int64)
+
+
+def _commonness(texts: DataFrame) -> np.ndarray:
+    """Number of texts by counter of their shingles, from a column ``words``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for value in batch.column(0):
+                np.add.at(total, _counter(np.unique(shingles(np.frombuffer(value.as_buffer(), "<u4")))), 1)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["counter", "texts"])
+
+    found = (texts.select("words").mapInArrow(count, "counter long, texts long")
+             .groupBy("counter").agg(F.sum("texts").alias("texts")).toArrow())
+    out = np.zeros(COUNTERS, np.int64)
+    out[found["counter"].to_numpy()] = found["texts"].to_numpy()
+    return out
+
+
+def rarest(found: np.ndarray, common: np.ndarray, least: float) -> np.ndarray:
+    """The distinct shingles of a text, rarest first, of which a similar text must share one."""
+    found = np.unique(found)
+    kept = len(found) - int(np.ceil(least * len(found) - 1e-9)) + 1
+    return found[np.lexsort((found, common[_counter(found)]))[:kept]]
+
+
+def _across(texts: DataFrame, words: DataFrame, groups: DataFrame, least: float) -> DataFrame:
+    """Pairs of texts in different groups that may be similar: ``a, b``.
+
+    Only texts that share a sketch with a text of another group take part.
+    """
+    spark = texts.sparkSession
+    placed = words.select("content").join(groups.withColumnRenamed("node", "content"), "content", "left").select(
+        "content", F.coalesce("component", "content").alias("component"))
+    rows = texts.join(placed, "content").select("content", "component", F.posexplode("sketches").alias("nth", "value"))
+    mixed = (rows.groupBy("nth", "value").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .filter("low < high").select("nth", "value"))
+    path = shared_path(spark)
+    rows.join(mixed, ["nth", "value"]).select("content", "component").distinct().join(words, "content").write.parquet(path)
+    mixed_texts = spark.read.parquet(path)
+    common = _commonness(mixed_texts)
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            all_found = [np.unique(shingles(np.frombuffer(v.as_buffer(), "<u4"))) for v in batch.column(2)]
+            kept = [rarest(found, common, least) for found in all_found]
+            sizes = np.array([len(x) for x in kept], np.int64)
+            row = np.repeat(np.arange(len(kept)), sizes)
+            place = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            total = np.array([len(x) for x in all_found], np.int64)[row]
+            flat = np.concatenate([np.zeros(0, np.uint64), *kept]).view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(flat), batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)),
+                 pa.array(total), pa.array(total - place)], ["shingle", "content", "component", "size", "room"])
+
+    path = shared_path(spark)
+    (mixed_texts.select("content", "component", "words")
+     .mapInArrow(index, "shingle long, content long, component long, size long, room long").write.parquet(path))
+    indexed = spark.read.parquet(path)
+    # Every pair across groups has a text outside the largest group of its shingle.
+    shared = (indexed.groupBy("shingle", "component").agg(F.count("*").alias("n")).groupBy("shingle")
+              .agg(F.max_by("component", "n").alias("largest"), F.sum("n").alias("n"), F.count("*").alias("groups"))
+              .filter("groups > 1").select("shingle", "largest", F.ceil(F.col("n") / BLOCK).alias("blocks")))
+    path = shared_path(spark)
+    indexed.join(shared, "shingle").write.parquet(path)
+    members = spark.read.parquet(path)
+    one = members.filter("component != largest").select(
+        "shingle", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"),
+        *(F.col(c).alias(f"{c}_a") for c in ("content", "component", "size", "room")))
+    other = members.select("shingle", F.pmod(F.xxhash64("content"), "blocks").alias("block"), "largest",
+                           *(F.col(c).alias(f"{c}_b") for c in ("content", "component", "size", "room")))
+    needed = (F.col("size_a") + F.col("size_b")) * (least / (1 + least)) - 1e-6
+    return (one.join(other, ["shingle", "block"])
+            .filter((F.col("component_a") != F.col("component_b")) & (F.least("room_a", "room_b") >= needed)
+                    & ((F.col("component_b") == F.col("largest")) | (F.col("content_a") < F.col("content_b"))))
+            .select(F.least("content_a", "content_b").alias("a"), F.greatest("content_a", "content_b").alias("b"))
+            .distinct())
+
+
+def _groups(texts: DataFrame, pairs: DataFrame, words: DataFrame, least: float) -> DataFrame:
     """Components of the similar pairs: ``node, component``.
 
     Most groups hold together through the first texts of their sketches.  Other pairs are
@@ -237,8 +329,10 @@ def _groups(pairs: DataFrame, words: DataFrame, least: float) -> DataFrame:
     group = {c: near.select(F.col("node").alias(c), F.col("component").alias(f"group_{c}")) for c in "ab"}
     apart = (pairs.filter("NOT is_head").select("a", "b").join(group["a"], "a", "left").join(group["b"], "b", "left")
              .filter(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b"))
-    return connected_components(near.select(F.col("node").alias("a"), F.col("component").alias("b"))
-                                .union(_similar(apart, words, least)))
+    for further in (lambda _: apart, lambda groups: _across(texts, words, groups, least)):
+        near = connected_components(near.select(F.col("node").alias("a"), F.col("component").alias("b"))
+                                    .union(_similar(further(near), words, least)))
+    return near
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -269,7 +363,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     path = shared_path(spark)
     _word_lists(named.join(chosen, F.col("key") == F.col("first")).dropDuplicates(["content"])).write.parquet(path)
     words = spark.read.parquet(path)
-    groups = _groups(pairs, words, least)
+    groups = _groups(texts, pairs, words, least)
     members = texts.select("content", "first").join(groups.withColumnRenamed("node", "content"), "content")
     smallest = members.groupBy("component").agg(F.min("first").alias("group"))
     by_content = members.join(smallest, "component").select("content", "group")

@@ -53,6 +53,27 @@ def test_groups_equal_brute_force(spark):
     assert all(r.is_first == (r.doc_id is None or r.doc_id == r.group_id) for r in got)
 
 
+def test_similar_pairs_among_many_texts_of_one_template(spark):
+    #: Made up for the test: one form in which each text fills 200 places with one of two words, and some close copies.
+    rng, form, texts = random.Random(9), prose(50, 2800), {}
+
+    def filled(choices):
+        out = list(form)
+        out[::14] = [f"yes{i}" if c else f"no{i}" for i, c in enumerate(choices)]
+        return out
+
+    for i in range(100):
+        choices = [rng.random() < 0.5 for _ in range(200)]
+        texts[2 * i] = filled(choices)
+        if i % 2 == 0:
+            changed = set(rng.sample(range(200), 35))
+            texts[2 * i + 1] = filled([c != (n in changed) for n, c in enumerate(choices)])
+    assert plain_similarity(texts[0], texts[2]) < 0.75 and plain_similarity(texts[0], texts[1]) > 0.85
+    table = spark.createDataFrame([(k, " ".join(t)) for k, t in texts.items()], "doc_id long, text string")
+    groups = {r.doc_id: r.group_id for r in near.near_duplicates(table).collect()}
+    assert groups == {k: k - k % 2 for k in texts}
+
+
 def test_similarity_follows_the_order_of_words():
     text = prose(1, 300)
     moved = text[150:] + text[:150]
