@@ -1,10 +1,11 @@
 """Removal of passages that repeat across documents.
 
-Lines are split after punctuation into units, since repeated passages often stand in the
-middle of a line.  The digest of a unit covers its words in lower case.  Digests are
-grouped over all documents, and the earliest occurrence by document key and position is
-the original.  A run of units that all have an earlier original is removed if it is long
-enough, so common short phrases stay.
+Lines are split into short units, since repeated passages often stand in the middle of a
+line.  A unit ends after the word with the smallest hash among its neighbours, so units fall
+into step inside every shared passage, whatever its punctuation.  A digest covers the words
+of three units in a row, in lower case.  Digests are grouped over all documents, and the
+earliest occurrence by document key and position is the original.  A run of units that all
+have an earlier original is removed if it is long enough, so common short phrases stay.
 """
 
 from __future__ import annotations
@@ -21,42 +22,65 @@ from postlens.llm import normal_words, ragged
 from postlens.llm.workers import prepare_workers
 from postlens.session import shared_path
 
-#: A unit ends with a line, or after one of these before white space.
-STOPS = ".!?;:,"
-#: A repeated passage of 50 words in the middle of other text loses part of a unit at either end.
+#: Of this many words in a row within a line, at least one ends a unit.
+WINDOW = 5
+#: Units that a digest covers; fewer would mark common phrases.
+COVERED = 3
+#: A repeated passage of 50 words in the middle of other text loses up to nine words at either end.
 MIN_WORDS = 30
 SPANS = "array<struct<start:int,end:int>>"
 
 
 class Units(NamedTuple):
-    """Units of a group of texts: row of the text, span within it, words and digest."""
+    """Units of a group of texts: row of the text, span within it, number of words, and digest.
+
+    The digest covers the unit and the next two; ``whole`` tells whether the text has these.
+    """
 
     rows: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     words: np.ndarray
     digests: np.ndarray
+    whole: np.ndarray
+
+
+def unit_ends(hashes: np.ndarray, lines: np.ndarray) -> np.ndarray:
+    """Which words end a unit: the last of each line, and the smallest hash of any window in a line.
+
+    ``lines`` numbers the line of each word, from 0 without gaps.
+    """
+    # Gaps of the largest value keep windows from reaching into other lines.
+    at = np.arange(len(hashes)) + (lines + 1) * (WINDOW - 1)
+    spread = np.full(at[-1] + WINDOW, np.iinfo(np.uint64).max)
+    spread[at] = hashes
+    least = np.lib.stride_tricks.sliding_window_view(spread, WINDOW).min(axis=1)
+    highest = np.lib.stride_tricks.sliding_window_view(least, WINDOW).max(axis=1)
+    return (highest[at - WINDOW + 1] == hashes) | np.append(np.diff(lines) > 0, True)
 
 
 def units_of(texts: list[str]) -> Units:
     """Split texts into units that hold at least one word."""
     words = normal_words.words_of(texts)
-    points = ragged.code_points("".join(texts) + "\n")
-    blank = ragged.char_classes()[points] == ragged.SPACE
-    cut = points == 10
-    cut[:-1] |= np.isin(points[:-1], [ord(c) for c in STOPS]) & blank[1:]
+    if not len(words.rows):
+        none = np.zeros(0, np.int64)
+        return Units(none, none, none, none, none.view(np.uint64), none > 0)
+    breaks = np.cumsum(ragged.code_points("".join(texts)) == 10)
     lengths = np.fromiter(map(len, texts), np.int64, len(texts))
     begins = np.cumsum(lengths) - lengths
-    before = np.cumsum(cut)[begins[words.rows] + words.starts] if len(words.rows) else np.zeros(0, np.int64)
-    new = np.append(True, (np.diff(before) > 0) | (np.diff(words.rows) > 0)) if len(words.rows) else before > 0
-    first = np.flatnonzero(new)
-    last = np.append(first[1:], len(words.rows))[:len(first)]
-    return Units(words.rows[first], words.starts[first], words.ends[last - 1], last - first,
-                 ragged.hash_spans(words.hashes, first, last))
+    before = breaks[begins[words.rows] + words.starts]
+    lines = np.cumsum(np.append(False, (np.diff(before) > 0) | (np.diff(words.rows) > 0)))
+    last = np.flatnonzero(unit_ends(words.hashes, lines)) + 1
+    first = np.append(0, last[:-1])
+    rows = words.rows[first]
+    until = np.minimum(np.arange(len(first)) + COVERED - 1, len(first) - 1)
+    whole = (rows[until] == rows) & (until - np.arange(len(first)) == COVERED - 1)
+    return Units(rows, words.starts[first], words.ends[last - 1], last - first,
+                 ragged.hash_spans(words.hashes, first, last[until]), whole)
 
 
 def repeated_inside(units: Units) -> np.ndarray:
-    """Which units repeat an earlier one of the same text."""
+    """Which digests repeat an earlier one of the same text."""
     order = np.lexsort((units.digests, units.rows))  # stable, so equal units stay in text order
     same = (np.diff(units.rows[order]) == 0) & (np.diff(units.digests[order]) == 0)
     out = np.zeros(len(order), bool)
@@ -104,7 +128,7 @@ def remove_repeated(docs: DataFrame, key: str = "doc_id", text: str = "text", mi
             texts = batch.column(1).to_pylist()
             for part in ragged.text_groups(texts):
                 units = units_of(texts[part])
-                new = ~repeated_inside(units)
+                new = units.whole & ~repeated_inside(units)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(units.rows[new] + part.start)),
                      pa.array(units.digests[new].view(np.int64))], ["_key", "digest"])
@@ -127,6 +151,9 @@ def remove_repeated(docs: DataFrame, key: str = "doc_id", text: str = "text", mi
                     repeated = repeated_inside(units)
                     if digests.is_valid:
                         repeated |= np.isin(units.digests, digests.values.to_numpy().view(np.uint64))
+                    begins = np.flatnonzero(repeated & units.whole)
+                    repeated = np.zeros(len(repeated), bool)
+                    repeated[(begins[:, None] + np.arange(COVERED)).ravel()] = True
                     value, found = cut_spans(value, repeated_spans(units, repeated, min_words))
                 out.append({"text": value, "spans": found})
             yield pa.array(out, pa.struct([("text", pa.string()), ("spans", pa.list_(

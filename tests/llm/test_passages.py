@@ -36,6 +36,19 @@ def test_passages_inside_other_text_go_but_for_the_first(spark):
     assert got[7].text == "A short line." and got[9].text == ""
 
 
+def test_passages_without_punctuation_go(spark):
+    #: Made up for the test: 52 shared words in the middle of other text, and no marks at all.
+    def plain(seed, words):
+        return prose(seed, words).replace(".", "").replace(",", "")
+
+    docs = [(2 * i + j, " ".join([plain(1000 + 2 * i + j, 45), plain(i, 52), plain(2000 + 2 * i + j, 45)]))
+            for i in range(40) for j in range(2)]
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    for r in passages.remove_repeated(table).collect():
+        left = len(r.text.split())
+        assert left == 142 if r.doc_id % 2 == 0 else 90 <= left <= 142 - passages.MIN_WORDS
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert passages.remove_repeated(none).count() == 0
