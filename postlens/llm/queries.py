@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm import (articles, id_files, near_duplicates, packing, passages, pieces, quality, token_counts,
-                          toxicity, vector_search)
+from postlens.llm import (articles, byte_pieces, id_files, near_duplicates, packing, passages, pieces, quality,
+                          token_counts, toxicity, vector_search)
 from postlens.llm.workers import prepare_workers
 from postlens.session import shared_path
 
@@ -98,3 +98,12 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.train(docs.join(labels, "doc_id"))
     return (docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.7).cast("int")))
+
+
+def encode_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's byte-level BPE ids and of the bytes they decode to."""
+    ranks = _tokenizer("byte_bpe_50k.tiktoken")
+    ids = _documents(spark, folder).select("doc_id", byte_pieces.encode_bytes(F.col("text"), ranks).alias("ids"))
+    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                      F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                      F.sha2(byte_pieces.decode_bytes(F.col("ids"), ranks), 256).alias("decoded_sha256"))
