@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm import (articles, byte_pieces, id_files, near_duplicates, packing, passages, pieces, quality,
-                          token_counts, toxicity, vector_search)
+from postlens.llm import (articles, byte_pieces, id_files, lexical_search, near_duplicates, packing, passages,
+                          pieces, quality, token_counts, toxicity, vector_search)
 from postlens.llm.workers import prepare_workers
 from postlens.session import shared_path
 
@@ -107,3 +107,9 @@ def encode_bytes(spark: SparkSession, folder: str) -> DataFrame:
     return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                       F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                       F.sha2(byte_pieces.decode_bytes(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+
+
+def search_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    items = spark.read.parquet(f"{folder}/benchmark.parquet")
+    return lexical_search.search(items, _documents(spark, folder), 20)
