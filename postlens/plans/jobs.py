@@ -132,6 +132,11 @@ def umap_sampled(spark: SparkSession, tables_dir: str, sample_size: int = 4_000_
                                n_components=5, n_neighbors=60, min_dist=0.01)
 
 
+def umap_trustworthiness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the stored layout keeps the neighbourhoods of the stored vectors."""
+    return umap.score_layout(table(spark, tables_dir, "post_vectors"), table(spark, tables_dir, "post_coords"))
+
+
 def embed_titles(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
                  out: str | None = None) -> DataFrame:
     """Encode every title (ONNX model when ``model_dir`` is given) and overwrite the store."""
