@@ -15,7 +15,6 @@ however many texts share a sketch.
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,6 +37,8 @@ NEIGHBOURS = 3
 COUNTERS = 1 << 18
 #: Texts with a shingle in common that are matched against the others in one block.
 BLOCK = 1000
+#: Words that are compared at a time when two texts are aligned, about.
+STEP_WORDS = 1 << 18
 _SEEDS = np.random.default_rng(5).integers(1, 1 << 63, SKETCHES, dtype=np.uint64) | np.uint64(1)
 
 
@@ -72,51 +73,49 @@ def sketches(words: np.ndarray) -> np.ndarray:
     return ragged.hash_spans(flat, begin, begin + kept)
 
 
-def common_runs(a: np.ndarray, b: np.ndarray, most: int) -> list[int] | None:
-    """Lengths of the equal runs of a shortest alignment, or None beyond ``most`` unmatched words.
-
-    Follows the furthest point on each diagonal, for one more unmatched word at a time, so
-    the band of diagonals is never wider than the texts differ.
+def _run_ends(a: np.ndarray, b: np.ndarray, at: np.ndarray, shift: np.ndarray) -> np.ndarray:
+    """Where the equal words end that begin at ``a[at]`` and ``b[at + shift]``, for many places at once."""
+    at = at.copy()
+    limit = np.minimum(len(a), len(b) - shift)
+    active, width = np.flatnonzero(at < limit), 16
+    while len(active):
+        reach = at[active, None] + np.arange(width)
+        same = reach < limit[active, None]
+        same &= a[np.minimum(reach, len(a) - 1)] == b[np.minimum(reach + shift[active, None], len(b) - 1)]
+        run = np.where(same.all(axis=1), width, same.argmin(axis=1))
+        at[active] += run
+        active = active[run == width]
+        # Long runs are read in longer steps, within a fixed amount of memory.
+        width = max(16, min(2 * width, STEP_WORDS // max(1, len(active))))
+    return at
+
+
+def shared_in_order(a: np.ndarray, b: np.ndarray, most: int) -> int | None:
+    """Shingles within the equal runs of a shortest alignment, or None beyond ``most`` unmatched words.
+
+    Follows the furthest point on each diagonal, for one more unmatched word at a time, so the
+    band of diagonals is never wider than the texts differ.  Each point carries the shingles
+    found on its way, so memory grows with the width of the band alone.
     """
     n, m = len(a), len(b)
-    breaks: dict[int, list[int]] = {}
-
-    def slide(i: int, k: int) -> int:
-        if k not in breaks:
-            low, high = max(0, -k), min(n, m - k)
-            breaks[k] = [*(np.flatnonzero(a[low:high] != b[low + k:high + k]) + low).tolist(), high]
-        stops = breaks[k]
-        return stops[bisect_left(stops, i)] if i <= stops[-1] else i
-
-    trail: list[dict[int, tuple[int, int]]] = []
-    best: dict[int, tuple[int, int]] = {}
+    middle = most + 1
+    ends, found = np.full(2 * most + 3, -2), np.zeros(2 * most + 3, np.int64)
+    ends[middle + 1] = -1
     for d in range(most + 1):
-        now = {}
-        for k in range(-d, d + 1, 2):
-            if not -n <= k <= m:
-                continue
-            if d == 0:
-                begin = 0
-            else:
-                # A word of ``a`` goes unmatched from diagonal k + 1, one of ``b`` from k - 1.
-                skip_a, skip_b = best.get(k + 1, (0, -2))[1] + 1, best.get(k - 1, (0, -1))[1]
-                begin = max(skip_a, skip_b)
-                if begin < 0 or begin > n or begin + k > m:
-                    continue
-            now[k] = begin, slide(begin, k)
-        trail.append(now)
-        best = now
-        if now.get(m - n, (0, -1))[1] >= n:
-            break
-    else:
-        return None
-    runs, k = [], m - n
-    for d in range(len(trail) - 1, -1, -1):
-        begin, end = trail[d][k]
-        runs.append(end - begin)
-        if d:
-            k += 1 if trail[d - 1].get(k + 1, (0, -2))[1] + 1 == begin else -1
-    return runs
+        k = np.arange(-d, d + 1, 2)
+        k = k[(k >= -n) & (k <= m)]
+        # A word of ``a`` goes unmatched from diagonal k + 1, one of ``b`` from k - 1.
+        skip_a, skip_b = ends[middle + k + 1] + 1, ends[middle + k - 1]
+        begin = np.maximum(skip_a, skip_b)
+        before = np.where(skip_a >= skip_b, found[middle + k + 1], found[middle + k - 1])
+        valid = (begin >= 0) & (begin <= n) & (begin + k <= m)
+        k, begin, before = k[valid], begin[valid], before[valid]
+        ends[middle - d:middle + d + 1:2] = -2
+        stop = _run_ends(a, b, begin, k)
+        ends[middle + k], found[middle + k] = stop, before + np.maximum(0, stop - begin - SHINGLE + 1)
+        if abs(m - n) <= d and ends[middle + m - n] >= n:
+            return int(found[middle + m - n])
+    return None
 
 
 def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
@@ -131,8 +130,7 @@ def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float
         return 0.0
     total = max(1, len(a) - SHINGLE + 1) + max(1, len(b) - SHINGLE + 1)
     needed = least / (1 + least) * total
-    runs = common_runs(a, b, int(len(a) + len(b) - 2 * needed) + 1)
-    shared = sum(max(0, run - SHINGLE + 1) for run in runs or [])
+    shared = shared_in_order(a, b, int(len(a) + len(b) - 2 * needed) + 1) or 0
     found = shared / (total - shared) if total > shared else 1.0
     return found if found >= least else 0.0
 
@@ -159,9 +157,9 @@ def _sketched(docs: DataFrame) -> DataFrame:
 
 
 def _candidates(texts: DataFrame) -> DataFrame:
-    """Pairs of distinct texts worth comparing, from ``content, sketches``: ``a, b, is_head``.
+    """Pairs of distinct texts worth comparing, from ``content, sketches``: ``a, b, head``.
 
-    ``a`` is the smaller content.  ``is_head`` marks pairs with the first text of a sketch.
+    ``a`` is the smaller content.  ``head`` is set for pairs with the first text of a sketch, and names it.
     """
     spark = texts.sparkSession
     rows = texts.select("content", F.posexplode("sketches").alias("nth", "value"), "sketches").select(
@@ -170,8 +168,7 @@ def _candidates(texts: DataFrame) -> DataFrame:
 
     def pair_batch(pairs: list[tuple]) -> pa.RecordBatch:
         columns = list(zip(*pairs, strict=True)) or [[]] * 4
-        return pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns[:3]),
-                                           pa.array(columns[3], pa.bool_())], ["a", "b", "bucket", "is_head"])
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["a", "b", "bucket", "head"])
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The first and last bucket may go on in other partitions, so their first rows are
@@ -179,30 +176,31 @@ def _candidates(texts: DataFrame) -> DataFrame:
         bucket, recent, head = None, [], None
         first = True
         for batch in batches:
-            out: list[tuple[int, int | None, int | None, bool]] = []
+            out: list[tuple[int, int | None, int | None, int | None]] = []
             for key, content in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), strict=True):
                 if key != bucket:
                     if bucket is not None:
                         first = False
                     bucket, recent, head = key, [], content
                     if first:
-                        out.append((content, None, key, True))
+                        out.append((content, None, key, None))
                 else:
-                    out += [(min(content, x), max(content, x), None, x == head) for x in {head, *recent} if x != content]
+                    out += [(min(content, x), max(content, x), None, x if x == head else None)
+                            for x in {head, *recent} if x != content]
                 recent = [*recent[1 - NEIGHBOURS:], content]
             yield pair_batch(out)
         if bucket is not None and not first:
-            yield pair_batch([(head, None, bucket, True)])
+            yield pair_batch([(head, None, bucket, None)])
 
     path = shared_path(spark)
     (rows.repartitionByRange("bucket", "next", "content").sortWithinPartitions("bucket", "next", "content")
-     .mapInArrow(neighbours, "a long, b long, bucket long, is_head boolean")
-     .groupBy("a", "b", "bucket").agg(F.max("is_head").alias("is_head")).write.parquet(path))
+     .mapInArrow(neighbours, "a long, b long, bucket long, head long")
+     .groupBy("a", "b", "bucket").agg(F.max("head").alias("head")).write.parquet(path))
     found = spark.read.parquet(path)
     heads = found.filter("b IS NULL").select("bucket", "a")
     across = (heads.join(heads.groupBy("bucket").agg(F.min("a").alias("b")), "bucket").filter("a != b")
-              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), F.lit(True).alias("is_head")))
-    return found.filter("b IS NOT NULL").select("a", "b", "is_head").union(across.distinct())
+              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), F.col("b").alias("head")))
+    return found.filter("b IS NOT NULL").select("a", "b", "head").union(across.distinct())
 
 
 def _word_lists(docs: DataFrame) -> DataFrame:
@@ -322,14 +320,23 @@ def _across(texts: DataFrame, words: DataFrame, groups: DataFrame, least: float)
 def _groups(texts: DataFrame, pairs: DataFrame, words: DataFrame, least: float) -> DataFrame:
     """Components of the similar pairs: ``node, component``.
 
-    Most groups hold together through the first texts of their sketches.  Other pairs are
-    only compared if their texts are still in different groups.
+    Most groups hold together through the first texts of their sketches, so every text is
+    compared with one of these at first.  Other pairs are only compared if their texts are still
+    in different groups.
     """
-    near = connected_components(_similar(pairs.filter("is_head"), words, least))
-    group = {c: near.select(F.col("node").alias(c), F.col("component").alias(f"group_{c}")) for c in "ab"}
-    apart = (pairs.filter("NOT is_head").select("a", "b").join(group["a"], "a", "left").join(group["b"], "b", "left")
-             .filter(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b"))
-    for further in (lambda _: apart, lambda groups: _across(texts, words, groups, least)):
+    heads = pairs.filter("head IS NOT NULL")
+    member = F.when(F.col("a") == F.col("head"), F.col("b")).otherwise(F.col("a"))
+    first = heads.groupBy(member.alias("member")).agg(F.min("head").alias("head")).select(
+        F.least("member", "head").alias("a"), F.greatest("member", "head").alias("b")).distinct()
+    near = connected_components(_similar(first, words, least))
+
+    def apart(chosen: DataFrame, near: DataFrame) -> DataFrame:
+        group = {c: near.select(F.col("node").alias(c), F.col("component").alias(f"group_{c}")) for c in "ab"}
+        return (chosen.select("a", "b").join(group["a"], "a", "left").join(group["b"], "b", "left")
+                .filter(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b"))
+
+    for further in (lambda near: apart(heads, near), lambda near: apart(pairs.filter("head IS NULL"), near),
+                    lambda near: _across(texts, words, near, least)):
         near = connected_components(near.select(F.col("node").alias("a"), F.col("component").alias("b"))
                                     .union(_similar(further(near), words, least)))
     return near

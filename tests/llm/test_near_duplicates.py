@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
@@ -83,8 +84,34 @@ def test_similarity_follows_the_order_of_words():
     assert abs(near.similarity(words[0], words[2]) - plain_similarity(text, edited)) < 0.01
     assert near.similarity(words[0], words[1]) == 0
     assert near.similarity(words[0], words[3]) == 0
-    assert sum(near.common_runs(words[0], words[2], 20)) == 296
-    assert near.common_runs(np.arange(5), np.arange(5) + 9, 10) is not None
+    assert near.shared_in_order(words[0], words[2], 20) == 99 + 100 + 97 - 3 * 4
+    assert near.shared_in_order(words[0], words[2], 2) is None
+    assert near.shared_in_order(np.arange(5), np.arange(5) + 9, 10) == 0
+
+
+def test_alignment_equals_the_longest_common_subsequence():
+    rng = np.random.default_rng(6)
+    for _ in range(200):
+        a, b = (rng.integers(0, 3, rng.integers(1, 30)) for _ in range(2))
+        table = np.zeros((len(a) + 1, len(b) + 1), int)
+        for i, x in enumerate(a):
+            for j, y in enumerate(b):
+                table[i + 1, j + 1] = table[i, j] + 1 if x == y else max(table[i, j + 1], table[i + 1, j])
+        unmatched = len(a) + len(b) - 2 * table[-1, -1]
+        assert near.shared_in_order(a, b, unmatched) is not None
+        assert unmatched == 0 or near.shared_in_order(a, b, unmatched - 1) is None
+
+
+def test_long_near_copies_align_in_little_memory():
+    rng = np.random.default_rng(7)
+    text = rng.integers(0, 1 << 32, 20_000, np.uint64)
+    copy = text.copy()
+    copy[rng.choice(20_000, 350, replace=False)] = 7
+    tracemalloc.start()
+    found = near.similarity(text, copy)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found > 0.8 and peak < 50e6
 
 
 def test_empty_table(spark):
