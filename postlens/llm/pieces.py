@@ -26,6 +26,8 @@ from postlens.llm import ragged
 
 MARK = "▁"
 NEVER = float("inf")
+#: Steps of the walk that are remembered.
+STEPS = 1 << 20
 
 
 class PieceModel:
@@ -48,11 +50,8 @@ class PieceModel:
         self.names = names
         self.ids = {name: i for i, name in enumerate(names) if i not in set(reserved)}
         self.ranks = {name: -self.model.get_score(i) for name, i in self.ids.items()}
-        tails: dict[str, set[int]] = {}
-        for name in self.ids:
-            tails.setdefault(name[-3:], set()).add(len(name))
-        #: Lengths of the pieces that end with the given characters, longest first.
-        self.tails = {tail: sorted(sizes, reverse=True) for tail, sizes in tails.items()}
+        self.beginnings = {name[:size] for name in self.ids for size in range(1, len(name) + 1)}
+        self.steps: dict[str, tuple[str, tuple[tuple[int, int], ...]]] = {}
         self.known = np.zeros(0x110000, bool)
         self.known[[ord(c) for c in {c for name in self.ids for c in name}]] = True
         self.spines: dict[int, tuple[list, list]] = {}
@@ -103,23 +102,40 @@ class PieceModel:
             self.follows[pair] = apart
         return self.follows[pair]
 
-    def _last_piece(self, word: str, end: int, path: list[tuple[int, int]]) -> tuple[int, int]:
-        """The last piece of ``word[:end]`` and its length, given those of all shorter prefixes."""
-        for size in (3, 2, 1):
-            if size <= end:
-                for length in self.tails.get(word[end - size:end], ()) if size == 3 else (size,):
-                    if length <= end and (piece := self.ids.get(word[end - length:end])) is not None:
-                        if length == end:
-                            return piece, length
-                        before = path[end - length][0]
-                        fits = self.follows.get((before, piece))
-                        if self.may_follow(before, piece) if fits is None else fits:
-                            return piece, length
-        raise AssertionError("every known character is a piece")
+    def _step(self, seen: str) -> tuple[str, tuple[tuple[int, int], ...]]:
+        """The longest end of ``seen`` that begins a piece, and all pieces that end it, longest first.
+
+        This end is all that the walk must know of a word to find the pieces that end with the
+        next character.
+        """
+        held = next(seen[at:] for at in range(len(seen)) if seen[at:] in self.beginnings)
+        pieces = tuple((self.ids[held[at:]], len(held) - at) for at in range(len(held)) if held[at:] in self.ids)
+        if len(self.steps) >= STEPS:
+            self.steps.clear()
+        self.steps[seen] = held, pieces
+        return held, pieces
+
+    def _walk(self, word: str, path: list[tuple[int, int, str]]) -> None:
+        """Extend ``path``, the last piece, its length and the held end of each prefix, to the whole word."""
+        steps, follows = self.steps, self.follows
+        held = path[-1][2]
+        for end in range(len(path), len(word) + 1):
+            seen = held + word[end - 1]
+            held, pieces = steps.get(seen) or self._step(seen)
+            for piece, size in pieces:
+                if size == end:
+                    break
+                pair = path[end - size][0], piece
+                fits = follows.get(pair)
+                if self.may_follow(*pair) if fits is None else fits:
+                    break
+            else:
+                raise AssertionError("every known character is a piece")
+            path.append((piece, size, held))
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found: list[list[int]] = [[]] * len(words)
-        before, path = "", [(-1, 0)]  # last piece and its length for every prefix of ``before``
+        before, path = "", [(-1, 0, "")]
         ids = self.ids
         for row in sorted(range(len(words)), key=words.__getitem__):
             word = words[row]
@@ -132,12 +148,11 @@ class PieceModel:
                 continue
             shared = len(os.path.commonprefix((before, word)))
             del path[shared + 1:]
-            for end in range(shared + 1, len(word) + 1):
-                path.append(self._last_piece(word, end, path))
+            self._walk(word, path)
             before = word
             at, pieces = len(word), []
             while at:
-                piece, size = path[at]
+                piece, size, _ = path[at]
                 pieces.append(piece)
                 at -= size
             found[row] = pieces[::-1]
