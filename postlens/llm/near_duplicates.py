@@ -3,9 +3,9 @@
 A document is the sequence of its five-word shingles, each labelled with the number of its
 occurrence.  For several hash functions, a sketch keeps the few labelled shingles with the
 smallest hashes in text order, so equal sketches point to texts that agree in content and
-order.  Documents with equal text count as one.  The others are sorted by sketch and
-compared with near neighbours in that order and with the first document of their sketch, which
-joins most groups with few comparisons.
+order.  Documents with equal text count as one.  The others are compared with the first document
+of a sketch, which joins most groups with few comparisons.  Short outlines of the texts rule out
+most pairs that are not similar before their words are read.
 
 Documents that still share a sketch with one of another group, such as pages of one template,
 are then matched by their rarest shingles.  Two texts that are similar enough share one among
@@ -15,28 +15,32 @@ however many texts share a sketch.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.llm import normal_words, ragged
 from postlens.llm.components import connected_components
 from postlens.llm.workers import prepare_workers
-from postlens.session import shared_path
+from postlens.session import shared_path, stored
 
 SHINGLE = 5
 SIMILARITY = 0.8
 SKETCHES = 10
 KEPT = 3
-#: Neighbours before a document, in the order of a sketch, that it is compared with at first.
-NEIGHBOURS = 3
 #: Counters for how common shingles are.  Any order of shingles finds all pairs; rare ones first is fastest.
 COUNTERS = 1 << 18
 #: Texts with a shingle in common that are matched against the others in one block.
 BLOCK = 1000
+#: The outline of a text has a bit for each of 2^9 classes of shingles.
+OUTLINE_BITS = 9
+OUTLINE = [f"outline_{i}" for i in range((1 << OUTLINE_BITS) // 64)]
+#: Texts before another, in the order of a sketch, that it is compared with.
+NEIGHBOURS = 3
 #: Words that are compared at a time when two texts are aligned, about.
 STEP_WORDS = 1 << 18
 _SEEDS = np.random.default_rng(5).integers(1, 1 << 63, SKETCHES, dtype=np.uint64) | np.uint64(1)
@@ -118,6 +122,21 @@ def shared_in_order(a: np.ndarray, b: np.ndarray, most: int) -> int | None:
     return None
 
 
+def outline(found: np.ndarray) -> np.ndarray:
+    """A few 64-bit numbers whose bits tell for each class of shingles whether their number is odd.
+
+    Every shingle that only one of two texts has changes one bit, so the outlines of similar texts
+    differ in few bits.
+    """
+    classes = (np.unique(found) >> np.uint64(64 - OUTLINE_BITS)).astype(np.int64)
+    return np.packbits(np.bincount(classes, minlength=1 << OUTLINE_BITS).astype(np.uint8) & 1).view(np.int64)
+
+
+def most_apart(sizes: np.ndarray | Column, least: float) -> np.ndarray | Column:
+    """Shingles that one of two similar texts may have alone, from the sum of their distinct shingles."""
+    return sizes * ((1 - least) / (1 + least)) + 1e-6
+
+
 def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
     """Shared shingles of two aligned texts over all their shingles; 0 where below ``least``.
 
@@ -136,7 +155,7 @@ def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float
 
 
 def _sketched(docs: DataFrame) -> DataFrame:
-    """Content digest and sketches of every text with words: ``key, content, sketches``."""
+    """Digest, sketches, distinct shingles and outline of every text with words."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -147,60 +166,69 @@ def _sketched(docs: DataFrame) -> DataFrame:
                 full = np.flatnonzero(np.diff(edges))
                 content = ragged.hash_spans(words.hashes, edges[full], edges[full + 1])
                 values = [sketches(words.hashes[edges[i]:edges[i + 1]]) for i in full]
+                found = [np.unique(shingles(words.hashes[edges[i]:edges[i + 1]])) for i in full]
+                outlines = np.array([outline(x) for x in found], np.int64).reshape(-1, len(OUTLINE))
                 flat = np.concatenate([np.zeros(0, np.uint64), *values]).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(full + part.start)), pa.array(content.view(np.int64)),
                      pa.ListArray.from_arrays(pa.array(np.arange(len(full) + 1, dtype=np.int32) * SKETCHES),
-                                              pa.array(flat))], ["key", "content", "sketches"])
+                                              pa.array(flat)),
+                     pa.array([len(x) for x in found], pa.int64()), *map(pa.array, outlines.T.copy())],
+                    ["key", "content", "sketches", "size", *OUTLINE])
 
-    return docs.mapInArrow(sketch, "key long, content long, sketches array<long>")
+    numbers = "".join(f", {name} long" for name in ["size", *OUTLINE])
+    return docs.mapInArrow(sketch, "key long, content long, sketches array<long>" + numbers)
 
 
-def _candidates(texts: DataFrame) -> DataFrame:
-    """Pairs of distinct texts worth comparing, from ``content, sketches``: ``a, b, head``.
+def _candidates(texts: DataFrame, least: float) -> DataFrame:
+    """Pairs of texts that share a sketch and may be similar: ``text, other, is_head``.
 
-    ``a`` is the smaller content.  ``head`` is set for pairs with the first text of a sketch, and names it.
+    A text is paired with the first text of each of its sketches, and with the few before it
+    among those of the sketch, in the order of another sketch.  Rows are sorted for this instead
+    of joined, so a sketch that very many texts share is spread over several tasks.
     """
-    spark = texts.sparkSession
-    rows = texts.select("content", F.posexplode("sketches").alias("nth", "value"), "sketches").select(
+    order = ["bucket", "next", "content"]
+    rows = texts.select("content", F.posexplode("sketches").alias("nth", "value"), "sketches", "size", *OUTLINE).select(
         F.xxhash64("nth", "value").alias("bucket"),
-        F.element_at("sketches", (F.col("nth") + 1) % SKETCHES + 1).alias("next"), "content")
-
-    def pair_batch(pairs: list[tuple]) -> pa.RecordBatch:
-        columns = list(zip(*pairs, strict=True)) or [[]] * 4
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["a", "b", "bucket", "head"])
+        F.element_at("sketches", (F.col("nth") + 1) % SKETCHES + 1).alias("next"), "content", "size", *OUTLINE)
 
-    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The first and last bucket may go on in other partitions, so their first rows are
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The first and last bucket may go on in other partitions, so their first texts are
         # passed on with the bucket to be linked there.
-        bucket, recent, head = None, [], None
-        first = True
+        held = np.zeros((0, 3 + len(OUTLINE)), np.int64)
+        heads: list[tuple[int, int]] = []
         for batch in batches:
-            out: list[tuple[int, int | None, int | None, int | None]] = []
-            for key, content in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), strict=True):
-                if key != bucket:
-                    if bucket is not None:
-                        first = False
-                    bucket, recent, head = key, [], content
-                    if first:
-                        out.append((content, None, key, None))
-                else:
-                    out += [(min(content, x), max(content, x), None, x if x == head else None)
-                            for x in {head, *recent} if x != content]
-                recent = [*recent[1 - NEIGHBOURS:], content]
-            yield pair_batch(out)
-        if bucket is not None and not first:
-            yield pair_batch([(head, None, bucket, None)])
-
-    path = shared_path(spark)
-    (rows.repartitionByRange("bucket", "next", "content").sortWithinPartitions("bucket", "next", "content")
-     .mapInArrow(neighbours, "a long, b long, bucket long, head long")
-     .groupBy("a", "b", "bucket").agg(F.max("head").alias("head")).write.parquet(path))
-    found = spark.read.parquet(path)
-    heads = found.filter("b IS NULL").select("bucket", "a")
-    across = (heads.join(heads.groupBy("bucket").agg(F.min("a").alias("b")), "bucket").filter("a != b")
-              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), F.col("b").alias("head")))
-    return found.filter("b IS NOT NULL").select("a", "b", "head").union(across.distinct())
+            new = np.stack([batch.column(c).to_numpy() for c in (0, 2, 3, *range(4, 4 + len(OUTLINE)))], axis=1)
+            if not len(new):
+                continue
+            # The first text of the open bucket and the last texts go before the new ones.
+            at = np.arange(len(held), len(held) + len(new))
+            table = np.concatenate([held, new])
+            head = np.searchsorted(table[:, 0], table[at, 0])
+            found = []
+            for other in [head, *(at - n for n in range(1, NEIGHBOURS + 1))]:
+                inside = (other >= 0) & (other < at)
+                one, two = table[at[inside]], table[other[inside]]
+                apart = np.bitwise_count((one[:, 3:] ^ two[:, 3:]).view(np.uint64)).sum(axis=1)
+                near = (one[:, 0] == two[:, 0]) & (one[:, 1] != two[:, 1]) & (apart <= most_apart(one[:, 2] + two[:, 2], least))
+                found.append(np.stack([one[near, 1], two[near, 1], np.full(near.sum(), other is head)], axis=1))
+            text, other, is_head = np.concatenate(found).T
+            yield pa.RecordBatch.from_arrays([pa.array(text), pa.array(other), pa.array(is_head.astype(bool)),
+                                              pa.nulls(len(text), pa.int64())], names)
+            first = int(head[-1])
+            heads = [*(heads[:1] or [(int(table[0, 0]), int(table[0, 1]))]), (int(table[first, 0]), int(table[first, 1]))]
+            held = table[[first, *range(max(first + 1, len(table) - NEIGHBOURS), len(table))]]
+        ends = dict([heads[0], heads[-1]] if heads else [])
+        yield pa.RecordBatch.from_arrays([pa.array(list(ends.values()), pa.int64()), pa.nulls(len(ends), pa.int64()),
+                                          pa.nulls(len(ends), pa.bool_()), pa.array(list(ends), pa.int64())], names)
+
+    names = ["text", "other", "is_head", "bucket"]
+    found = stored(rows.repartitionByRange(*order).sortWithinPartitions(*order)
+                   .mapInArrow(pair, "text long, other long, is_head boolean, bucket long"))
+    borders = found.filter("bucket IS NOT NULL").select("bucket", "text")
+    across = borders.join(borders.groupBy("bucket").agg(F.min("text").alias("other")), "bucket").filter("text != other")
+    return (found.filter("bucket IS NULL").select("text", "other", "is_head")
+            .union(across.select("text", "other", F.lit(True))).groupBy("text", "other").agg(F.max("is_head").alias("is_head")))
 
 
 def _word_lists(docs: DataFrame) -> DataFrame:
@@ -276,7 +304,8 @@ def _across(texts: DataFrame, words: DataFrame, groups: DataFrame, least: float)
     mixed = (rows.groupBy("nth", "value").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .filter("low < high").select("nth", "value"))
     path = shared_path(spark)
-    rows.join(mixed, ["nth", "value"]).select("content", "component").distinct().join(words, "content").write.parquet(path)
+    rows.join(mixed, ["nth", "value"]).select("content", "component").distinct().join(words, "content").join(
+        texts.select("content", *OUTLINE), "content").write.parquet(path)
     mixed_texts = spark.read.parquet(path)
     common = _commonness(mixed_texts)
 
@@ -289,13 +318,15 @@ def _across(texts: DataFrame, words: DataFrame, groups: DataFrame, least: float)
             place = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             total = np.array([len(x) for x in all_found], np.int64)[row]
             flat = np.concatenate([np.zeros(0, np.uint64), *kept]).view(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(flat), batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)),
-                 pa.array(total), pa.array(total - place)], ["shingle", "content", "component", "size", "room"])
+            kept_columns = [batch.column(c).take(pa.array(row)) for c in (0, 1, *range(3, 3 + len(OUTLINE)))]
+            yield pa.RecordBatch.from_arrays([pa.array(flat), pa.array(total), pa.array(total - place), *kept_columns],
+                                             ["shingle", "size", "room", *carried])
 
     path = shared_path(spark)
-    (mixed_texts.select("content", "component", "words")
-     .mapInArrow(index, "shingle long, content long, component long, size long, room long").write.parquet(path))
+    carried = ["content", "component", *OUTLINE]
+    columns = ["size", "room", *carried]
+    (mixed_texts.select("content", "component", "words", *OUTLINE)
+     .mapInArrow(index, "shingle long" + "".join(f", {c} long" for c in columns)).write.parquet(path))
     indexed = spark.read.parquet(path)
     # Every pair across groups has a text outside the largest group of its shingle.
     shared = (indexed.groupBy("shingle", "component").agg(F.count("*").alias("n")).groupBy("shingle")
@@ -306,40 +337,45 @@ def _across(texts: DataFrame, words: DataFrame, groups: DataFrame, least: float)
     members = spark.read.parquet(path)
     one = members.filter("component != largest").select(
         "shingle", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"),
-        *(F.col(c).alias(f"{c}_a") for c in ("content", "component", "size", "room")))
+        *(F.col(c).alias(f"{c}_a") for c in columns))
     other = members.select("shingle", F.pmod(F.xxhash64("content"), "blocks").alias("block"), "largest",
-                           *(F.col(c).alias(f"{c}_b") for c in ("content", "component", "size", "room")))
+                           *(F.col(c).alias(f"{c}_b") for c in columns))
+    apart = functools.reduce(Column.__add__, (F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in OUTLINE))
     needed = (F.col("size_a") + F.col("size_b")) * (least / (1 + least)) - 1e-6
     return (one.join(other, ["shingle", "block"])
             .filter((F.col("component_a") != F.col("component_b")) & (F.least("room_a", "room_b") >= needed)
+                    & (apart <= most_apart(F.col("size_a") + F.col("size_b"), least))
                     & ((F.col("component_b") == F.col("largest")) | (F.col("content_a") < F.col("content_b"))))
             .select(F.least("content_a", "content_b").alias("a"), F.greatest("content_a", "content_b").alias("b"))
             .distinct())
 
 
+def _with_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Adds ``group_a`` and ``group_b`` to pairs ``a, b``."""
+    for side in "ab":
+        named = groups.select(F.col("node").alias(side), F.col("component").alias(f"group_{side}"))
+        pairs = pairs.join(named, side, "left")
+    return pairs
+
+
 def _groups(texts: DataFrame, pairs: DataFrame, words: DataFrame, least: float) -> DataFrame:
-    """Components of the similar pairs: ``node, component``.
+    """Components of the similar pairs among the texts of ``words``: ``node, component``.
 
     Most groups hold together through the first texts of their sketches, so every text is
     compared with one of these at first.  Other pairs are only compared if their texts are still
-    in different groups.
+    in different groups.  What they link are groups, so only those are searched for components.
     """
-    heads = pairs.filter("head IS NOT NULL")
-    member = F.when(F.col("a") == F.col("head"), F.col("b")).otherwise(F.col("a"))
-    first = heads.groupBy(member.alias("member")).agg(F.min("head").alias("head")).select(
-        F.least("member", "head").alias("a"), F.greatest("member", "head").alias("b")).distinct()
-    near = connected_components(_similar(first, words, least))
-
-    def apart(chosen: DataFrame, near: DataFrame) -> DataFrame:
-        group = {c: near.select(F.col("node").alias(c), F.col("component").alias(f"group_{c}")) for c in "ab"}
-        return (chosen.select("a", "b").join(group["a"], "a", "left").join(group["b"], "b", "left")
-                .filter(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b"))
-
-    for further in (lambda near: apart(heads, near), lambda near: apart(pairs.filter("head IS NULL"), near),
-                    lambda near: _across(texts, words, near, least)):
-        near = connected_components(near.select(F.col("node").alias("a"), F.col("component").alias("b"))
-                                    .union(_similar(further(near), words, least)))
-    return near
+    first = pairs.filter("is_head").groupBy(F.col("text").alias("a")).agg(F.min("other").alias("b"))
+    others = pairs.select(F.least("text", "other").alias("a"), F.greatest("text", "other").alias("b")).distinct()
+    groups = words.select(F.col("content").alias("node"), F.col("content").alias("component"))
+    for further in (lambda groups: first,
+                    lambda groups: _with_groups(others, groups).filter("group_a != group_b").select("a", "b"),
+                    lambda groups: _across(texts, words, groups, least)):
+        links = _with_groups(_similar(further(groups), words, least), groups)
+        joined = connected_components(links.select(F.col("group_a").alias("a"), F.col("group_b").alias("b")))
+        joined = joined.select(F.col("node").alias("component"), F.col("component").alias("larger"))
+        groups = stored(groups.join(joined, "component", "left").select("node", F.coalesce("larger", "component").alias("component")))
+    return groups
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -363,9 +399,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
      .write.parquet(path))
     texts = spark.read.parquet(path)
     path = shared_path(spark)
-    _candidates(texts).write.parquet(path)
+    _candidates(texts, least).write.parquet(path)
     pairs = spark.read.parquet(path)
-    involved = pairs.select(F.col("a").alias("content")).union(pairs.select("b")).distinct()
+    involved = pairs.select(F.col("text").alias("content")).union(pairs.select("other")).distinct()
     chosen = texts.select("content", "first").join(involved, "content")
     path = shared_path(spark)
     _word_lists(named.join(chosen, F.col("key") == F.col("first")).dropDuplicates(["content"])).write.parquet(path)

@@ -89,6 +89,17 @@ def test_similarity_follows_the_order_of_words():
     assert near.shared_in_order(np.arange(5), np.arange(5) + 9, 10) == 0
 
 
+def test_outlines_never_rule_out_similar_texts():
+    rng = np.random.default_rng(2)
+    for _ in range(300):
+        a, b = (rng.integers(0, 1 << 64, rng.integers(1, 400), np.uint64, endpoint=False) for _ in range(2))
+        both = rng.integers(0, 1 << 64, rng.integers(1, 3000), np.uint64, endpoint=False)
+        a, b = np.append(a, both), np.append(b, both)
+        apart = np.bitwise_count((near.outline(a) ^ near.outline(b)).view(np.uint64)).sum()
+        shared = len(both) / (len(a) + len(b) - len(both))
+        assert apart <= near.most_apart(len(a) + len(b), shared)
+
+
 def test_alignment_equals_the_longest_common_subsequence():
     rng = np.random.default_rng(6)
     for _ in range(200):
