@@ -32,13 +32,16 @@ class Bands(NamedTuple):
     ``highest`` and ``lowest`` hold (bytes, limit) pairs for whole documents; limits between
     two lengths are interpolated on a logarithmic scale.  ``chunks`` gives the band of the
     mean ratio over full chunks, by chunk size; the largest size that the text fills counts.
+
+    The upper limits widen beyond 10,000 bytes.  Licences, manuals and reports of that length
+    repeat their terms and phrases, and compress better than stories or news.
     """
 
     highest: tuple = ((100, 1.45), (200, 1.54), (300, 1.64), (450, 1.79), (700, 1.94), (1000, 2.04), (1500, 2.11),
-                      (2000, 2.15), (3000, 2.22), (4000, 2.27), (6000, 2.33), (8000, 2.37), (12000, 2.43),
-                      (16000, 2.47), (32000, 2.54), (64000, 2.62), (1000000, 3.0))
+                      (2000, 2.15), (3000, 2.22), (4000, 2.27), (6000, 2.33), (8000, 2.37), (10000, 2.4),
+                      (12000, 3.1), (1000000, 3.5))
     lowest: tuple = ((200, 0.0), (300, 1.05), (700, 1.25), (2000, 1.5), (1000000, 1.6))
-    chunks: tuple = ((2048, 1.5, 2.16), (1024, 1.35, 2.02))
+    chunks: tuple = ((10240, 1.5, 3.1), (2048, 1.5, 2.16), (1024, 1.35, 2.02))
 
 
 BANDS = Bands()

@@ -58,6 +58,18 @@ def test_labelled_documents(spark, data_dir):
     assert rates[0].kept < 0.35
 
 
+def test_long_technical_prose_is_kept(spark):
+    # Chapters of Python's own language reference.  A few are mostly code and tables.
+    from pydoc_data.topics import topics
+
+    chapters = [(name, text) for name, text in topics.items() if len(text) > 12_000]
+    signals = quality.quality_signals(F.col("text"))
+    rows = spark.createDataFrame(chapters, "name string, text string").select(signals.alias("s")).filter(
+        ~quality.base_failed(F.col("s"))).select(quality.keeps(F.col("s")).alias("kept")).collect()
+    assert len(rows) > 5
+    assert sum(r.kept for r in rows) >= 0.7 * len(rows)
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], "text string")
     assert none.select(quality.quality_signals(F.col("text"))).count() == 0
