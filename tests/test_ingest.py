@@ -3,11 +3,11 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
-from conftest import duck_rows, duck_with, spark_rows
+from conftest import duck_rows, duck_with, norm, spark_rows
 from postlens.operators import records as R
 from postlens.plans import ingest as I
+from postlens.sources import versioned
 from postlens.streaming.line_stream import publish
 
 # Made-up dump records for the edge cases of the strict and loose filters.
@@ -102,40 +102,47 @@ def test_append_matches_sql(spark, sf01, scratch):
     assert I.load_dumps(spark, lines, "submissions", path, FILES, True).count() == 0
 
 
-@pytest.mark.parametrize("rows_written", [0, 2, 4])
-@pytest.mark.parametrize("between", [False, True])
-def test_restart_after_stop_in_append(spark, scratch, monkeypatch, rows_written, between):
-    """A load dies with none, some or all rows of a file appended, and the file is loaded again."""
+def test_stopped_load_leaves_no_rows(spark, scratch, monkeypatch):
+    """A load dies after its rows are written, but before they are recorded."""
     a, b = FILES
     lines = lines_frame(spark, [changed(id=f"a{i}") for i in range(4)], a).union(
         lines_frame(spark, [changed(id=f"b{i}") for i in range(3)], b))
     path = f"{scratch}/table"
-    real = I._journal
-
-    def stop(spark_, table_path, counts, state, first, last):
-        real(spark_, table_path, counts, state, first, last)
-        raise RuntimeError("stopped")
-
-    monkeypatch.setattr(I, "_journal", stop)
-    with pytest.raises(RuntimeError, match="stopped"):
-        I.load_dumps(spark, lines, "submissions", path, [a])
-    monkeypatch.setattr(I, "_journal", real)
-    whole = I.load_dumps(spark, lines, "submissions", f"{scratch}/whole", [a])
-    if rows_written:
-        whole.filter(F.col("num") < rows_written).write.mode("append").parquet(path)
-    order = [a, b]
-    if between:
-        if rows_written == 2:
-            with pytest.raises(RuntimeError, match="partly loaded"):
-                I.load_dumps(spark, lines, "submissions", path, [b])
-        else:
-            I.load_dumps(spark, lines, "submissions", path, [b])
-            order = [b, a] if rows_written == 0 else order
+    I.load_dumps(spark, lines, "submissions", path, [a])
+    monkeypatch.setattr(versioned, "astuple", lambda _: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        I.load_dumps(spark, lines, "submissions", path, FILES)
+    monkeypatch.undo()
+    assert I.read_table(spark, path, "submissions").count() == 4
     for _ in range(2):
         I.load_dumps(spark, lines, "submissions", path, FILES)
-    expected = [f"{f}{i}" for f in ("a" if x == a else "b" for x in order) for i in range(4 if f == "a" else 3)]
     table = I.read_table(spark, path, "submissions").orderBy("num").collect()
-    assert [(r.num, r.id) for r in table] == list(enumerate(expected))
+    assert [(r.num, r.id) for r in table] == list(enumerate(["a0", "a1", "a2", "a3", "b0", "b1", "b2"]))
+
+
+def test_merge_updates_posts(spark, scratch):
+    a, b = FILES
+    path = f"{scratch}/table"
+    first = lines_frame(spark, [changed(id=i) for i in ("x", "y", "x", None)], a)
+    I.load_dumps(spark, first, "submissions", path, [a])
+    second = lines_frame(spark, [changed(id="new", score=50), changed(id="x", author=None), changed(id="X"),
+                                 changed(id=None), changed(id="new", score=60), changed(id="y", score=3)], b)
+    for extra in (0, 1):
+        merged = I.merge_dumps(spark, second, "submissions", path, [b]).orderBy("num").collect()
+        got = [(r.num, r.id, r.author, r.score) for r in merged]
+        assert got[:6] == [(0, "x", None, 21), (1, "y", "u1", 21), (3, None, "u1", 21), (4, "new", "u1", 60),
+                           (5, "X", "u1", 21), (6, None, "u1", 21)]
+        assert got[6:] == [(7, None, "u1", 21)] * extra
+    assert spark_rows(I.read_table(spark, path, "submissions")) == sorted((tuple(norm(x) for x in r) for r in merged), key=repr)
+
+
+def test_merge_matches_sql(spark, sf01, scratch):
+    path = _copy(spark, sf01, scratch)
+    lines = spark.read.parquet(f"{sf01}/submission_lines.parquet")
+    got = I.merge_dumps(spark, lines, "submissions", path, FILES)
+    con = duck_with({"dump_lines": f"{sf01}/submission_lines.parquet", "post_table": f"{sf01}/submissions.parquet"})
+    con.sql(f"CREATE VIEW records AS {R.SUBMISSION_RECORDS_SQL}")
+    assert spark_rows(got) == duck_rows(con, I.MERGED_SUBMISSIONS_SQL)
 
 
 def test_rebuild_is_idempotent(spark, sf01, scratch):
