@@ -17,6 +17,11 @@ from __future__ import annotations
 
 import hashlib
 import os
+import shutil
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import BinaryIO
 
 import pandas as pd
 import pyarrow as pa
@@ -80,6 +85,15 @@ def _compress(data: bytes, params) -> bytes:
     return cobj.compress(data) + cobj.flush()
 
 
+@contextmanager
+def _replacing(target: str) -> Iterator[BinaryIO]:
+    """A file that takes its name once it is complete, so that repeated tasks do no harm."""
+    draft = f"{target}.{uuid.uuid4().hex}"
+    with open(draft, "wb") as fh:
+        yield fh
+    os.replace(draft, target)
+
+
 def _file_key(name: str) -> str:
     return hashlib.sha1(name.encode("utf-8")).hexdigest()[:16]
 
@@ -96,7 +110,7 @@ def _compress_chunks(parts_dir: str, window_log: int | None, level: int):
         folder = os.path.join(local_path(parts_dir), _file_key(name))
         os.makedirs(folder, exist_ok=True)
         target = os.path.join(folder, f"{chunk:010d}.zst")
-        with open(target, "wb") as fh:
+        with _replacing(target) as fh:
             fh.write(_compress(data, params))
         return pd.DataFrame({"file_name": [name], "chunk": [chunk], "lines": [len(pdf)],
                              "part": [target]})
@@ -112,7 +126,7 @@ def _concatenate(out_dir: str, unterminated: frozenset):
         target = os.path.join(local_path(out_dir), name)
         os.makedirs(os.path.dirname(target), exist_ok=True)
         parts = list(pdf["part"])
-        with open(target, "wb") as out:
+        with _replacing(target) as out:
             for i, part in enumerate(parts):
                 with open(part, "rb") as fh:
                     data = fh.read()
@@ -125,7 +139,6 @@ def _concatenate(out_dir: str, unterminated: frozenset):
                         3, window_log=wl, enable_ldm=wl > 27)
                     data = _compress(text[:-1], cparams)
                 out.write(data)
-                os.remove(part)
         return pd.DataFrame({"file_name": [name], "lines": [int(pdf["lines"].sum())],
                              "path": [target]})
     return run
@@ -142,7 +155,7 @@ def write_dump_files(lines: DataFrame, out_dir: str, window_log: int | None = No
     """
     spark = lines.sparkSession
     ensure_importable(spark)
-    parts_dir = f"{out_dir.rstrip('/')}/_parts"
+    parts_dir = f"{out_dir.rstrip('/')}/_parts-{uuid.uuid4().hex}"
     chunked = lines.select("file_name", "line_no", "line",
                            F.floor(F.col("line_no") / F.lit(chunk_lines)).cast("long").alias("_chunk"))
     parts = (chunked.groupBy("file_name", "_chunk")
@@ -153,4 +166,6 @@ def write_dump_files(lines: DataFrame, out_dir: str, window_log: int | None = No
                                     "file_name string, lines long, path string"))
     # Writing is a side effect, so it runs once here; the manifest has one row per file.
     rows = manifest.collect()
+    # Only now, as a repeated task may need its parts again.
+    shutil.rmtree(local_path(parts_dir), ignore_errors=True)
     return spark.createDataFrame([tuple(r) for r in rows], "file_name string, lines long, path string")
