@@ -10,8 +10,9 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..operators import hdbscan, neighbors, pca, selection, umap, vectors
+from ..operators import hdbscan, neighbors, pca, selection, title_vectors, umap, vectors
 from ..session import shared_path
 
 STUDY_COMMUNITIES = ["StreetVoices", "dailychatter"]
@@ -180,3 +181,16 @@ def discover_comment_topics(spark: SparkSession, tables_dir: str, out: str | Non
     from . import discover
     return discover.discover_comment_topics(spark, table(spark, tables_dir, "comments"),
                                             _out(spark, "discover-comments", out), **kwargs)
+
+
+def encode_missing_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vectors for all titles, learned from posts with stored vectors.
+
+    A tenth of the posts is held out from learning, to measure how close the new vectors come.
+    """
+    held_out = F.col("num") % 10 == 3
+    titles = table(spark, tables_dir, "submissions").select("num", "title").filter(F.col("title").isNotNull())
+    model = title_vectors.learn_titles(titles.filter(~held_out), table(spark, tables_dir, "post_vectors"))
+    if model is None:
+        return spark.createDataFrame([], "num bigint, embedding array<float>, held_out boolean")
+    return titles.select("num", title_vectors.title_vector(F.col("title"), model).alias("embedding"), held_out.alias("held_out"))
