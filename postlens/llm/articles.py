@@ -1,7 +1,8 @@
 """Main text of web pages by a linear-chain conditional random field over text blocks.
 
 A block is the text of a lowest block-level element.  Its features are the tags and the
-class and id words of the elements around it, and its length, links and marks.  The model
+class and id words of the elements around it, its length, links and marks, and how its part of
+the page relates to the part with most running text.  The model
 is trained on labelled sample pages, and the Viterbi algorithm finds the most likely
 labelling of all blocks of a page together.
 """
@@ -10,6 +11,7 @@ from __future__ import annotations
 
 import functools
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -33,6 +35,8 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}}
 CONTAINERS = frozenset("ul ol dl table div section article aside main body form".split())
+#: Elements that divide a page into parts.
+PARTS = frozenset("html body main article section div aside header footer nav form td".split())
 
 
 class Block(NamedTuple):
@@ -41,74 +45,121 @@ class Block(NamedTuple):
     label: bool
 
 
+class Element(NamedTuple):
+    tag: str
+    features: tuple[str, ...]
+    label: bool
+    part: int
+
+
 class BlockReader(HTMLParser):
-    """Collects the text blocks of a page in order."""
+    """Collects the text blocks of a page in order, in time linear in the page's length."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, tuple[str, ...], bool]] = []
-        self.hidden = 0
-        self.links = 0
+        self.open: list[Element] = []
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # of the open elements of each tag
+        self.around: Counter[str] = Counter()
+        self.hidden = self.links = self.labels = 0
         self.parts: list[str] = []
         self.linked = 0
         self.blocks: list[Block] = []
+        self.homes: list[int] = []  # the innermost part of the page around each block
+        self.outer = [0]  # the part around each part
+        self.kinds: list[tuple] = [()]
+
+    def last(self, tags: frozenset[str] | set[str]) -> int:
+        """Where the innermost open element with one of these tags is, or -1."""
+        return max((self.places[tag][-1] for tag in tags if self.places.get(tag)), default=-1)
 
     def flush(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            around = {f"in:{tag}" for tag, _, _ in self.open} | {f"name:{w}" for _, words, _ in self.open for w in words}
-            last = next((tag for tag, _, _ in reversed(self.open) if tag in BLOCKS), "")
+            at = self.last(BLOCKS)
             size = len(text)
-            marks = {f"tag:{last}", f"size:{min(size.bit_length(), 9)}", f"links:{4 * min(self.linked, size) // size}"}
+            marks = {f"tag:{self.open[at].tag if at >= 0 else ''}", f"size:{min(size.bit_length(), 9)}",
+                     f"links:{4 * min(self.linked, size) // size}"}
             marks |= {f"mark:{m}" for m in "©|»" if m in text} | ({"sentence"} if text[-1] in ".!?…\"”" else set())
-            self.blocks.append(Block(text, frozenset(around | marks), any(label for _, _, label in self.open)))
+            self.blocks.append(Block(text, frozenset(marks.union(self.around)), self.labels > 0))
+            self.homes.append(self.open[-1].part if self.open else 0)
         self.parts, self.linked = [], 0
 
     def close_to(self, index: int) -> None:
-        for tag, _, _ in self.open[index:]:
-            self.hidden -= tag in HIDDEN
-            self.links -= tag == "a"
-        del self.open[index:]
+        while len(self.open) > index:
+            element = self.open.pop()
+            self.places[element.tag].pop()
+            self.count(element, -1)
+
+    def count(self, element: Element, by: int) -> None:
+        self.hidden += by * (element.tag in HIDDEN)
+        self.links += by * (element.tag == "a")
+        self.labels += by * element.label
+        for feature in element.features:
+            self.around[feature] += by
+            if not self.around[feature]:
+                del self.around[feature]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self.flush()
-            ended = ENDS.get(tag, set()) | {"p"}
-            for i in range(len(self.open) - 1, -1, -1):
-                if self.open[i][0] in ended:
-                    self.close_to(i)
-                    break
-                if self.open[i][0] in CONTAINERS:
-                    break
+            ended = self.last(ENDS.get(tag, set()) | {"p"})
+            if ended >= 0 and ended >= self.last(CONTAINERS):
+                self.close_to(ended)
         elif tag == "br":
             self.parts.append(" ")
         if tag not in EMPTY:
-            words = tuple(w for name, value in attrs if name in ("class", "id", "role") and value
-                          for w in re.findall(r"[a-z]+", value.lower()))
-            self.open.append((tag, words, any(name == "data-article" for name, _ in attrs)))
-            self.hidden += tag in HIDDEN
-            self.links += tag == "a"
+            names = {f"name:{w}" for name, value in attrs if name in ("class", "id", "role") and value
+                     for w in re.findall(r"[a-z]+", value.lower())}
+            part = self.open[-1].part if self.open else 0
+            if tag in PARTS:
+                self.outer.append(part)
+                self.kinds.append((part, tag, *sorted(names)))
+                part = len(self.outer) - 1
+            element = Element(tag, (f"in:{tag}", *names), any(name == "data-article" for name, _ in attrs), part)
+            self.places[tag].append(len(self.open))
+            self.open.append(element)
+            self.count(element, 1)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.flush()
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                self.close_to(i)
-                break
+        if self.places.get(tag):
+            self.close_to(self.places[tag][-1])
 
     def handle_data(self, data: str) -> None:
         if not self.hidden:
             self.parts.append(data)
             self.linked += len(data) if self.links else 0
 
+    def placed_blocks(self) -> list[Block]:
+        """The blocks, with features of their place relative to the part that holds most running text."""
+        if not self.blocks:
+            return []
+        weight = [0.0] * len(self.outer)
+        for block, home in zip(self.blocks, self.homes, strict=True):
+            if "links:0" in block.features:
+                weight[home] += len(block.text)
+                weight[self.outer[home]] += len(block.text) / 2 * (self.outer[home] != home)
+        main = weight.index(max(weight))
+        alike = Counter(self.kinds[home] for home in set(self.homes))
+        inside, repeated = [main == 0], [False]
+        for part, outer in enumerate(self.outer[1:], 1):
+            inside.append(part == main or inside[outer])
+            repeated.append(alike[self.kinds[part]] > 1 or repeated[outer])
+        within = [i for i, home in enumerate(self.homes) if inside[home]]
+        out = []
+        for i, (block, home) in enumerate(zip(self.blocks, self.homes, strict=True)):
+            side = "in" if inside[home] else "before" if i < within[0] else "after" if i > within[-1] else "between"
+            out.append(block._replace(features=block.features | {f"side:{side}", f"side:{side}:{repeated[home]}"}))
+        return out
+
 
 def blocks_of(html: str) -> list[Block]:
     reader = BlockReader()
     reader.feed(html)
     reader.close()
     reader.flush()
-    return reader.blocks
+    return reader.placed_blocks()
 
 
 class Field(NamedTuple):

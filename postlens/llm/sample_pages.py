@@ -2,12 +2,14 @@
 
 Pages are put together from fragments of common page layouts.  Fragments of the article are
 marked with the attribute ``data-article``, which the extractor reads as the label only.  The
-words are placeholders: the extractor looks at tags, lengths and marks, not at words.
+words are placeholders: the extractor looks at tags, lengths and marks, not at words.  Some
+pages have no class names or random ones, so that the extractor doesn't depend on them.
 """
 
 from __future__ import annotations
 
 import random
+import re
 
 WORDS = "lorem ipsum dolor sit amet consectetur adipiscing elit sed do eiusmod tempor ut labore magna".split()
 #: Each fragment is one way to write a part of a page; # stands for words and $ for a sentence.
@@ -27,12 +29,21 @@ SIDEBARS = ["<aside><h3>#</h3><ul><li><a href='/r'>#</a></li><li><a href='/s'>#<
 COMMENTS = ["<section class='comments'><h3>#</h3><div class='comment'><p>$</p></div><div class='comment'><p>$ $</p>"
             "</div></section>", "<div id='comments'><ul><li><b>#</b><p>$ $ $</p></li></ul></div>",
             "<ol class='comment-list'><li>$</li><li>$ $</li></ol>", "", ""]
+COMMENTS += ["<div class='discussion'><h2>#</h2><div class='reply'><b>#</b><div>$ $</div></div><div class='reply'><b>#</b><div>$</div>"
+             "</div><div class='reply'><b>#</b><div>$ $ $</div></div></div>"]
+MENUS += ["<table class='toolbar'><tr><td><a href='/a'>#</a></td><td><a href='/b'>#</a></td></tr></table>",
+          "<div class='links'><a href='/a'>#</a> | <a href='/b'>#</a> | <a href='/c'>#</a></div>",
+          "<div class='links'><a href='/a'>#</a><br><a href='/b'>#</a></div>"]
+SIDEBARS += ["<div class='widget'><h2>#</h2><ul><li><a href='/r'># #</a></li><li><a href='/s'># #</a></li><li><a href='/t'>#</a></li></ul></div>"]
 FOOTERS = ["<footer>&copy; # &middot; $</footer>", "<div class='footer'><p>&copy; #</p><a href='/p'>#</a></div>",
-           "<div id='site-footer'>© # $</div>"]
+           "<div id='site-footer'>© # $</div>",
+           "<div class='legal'><ul><li><a href='/i'>#</a></li><li><a href='/p'>#</a></li></ul><p>© #. $</p></div>"]
 BODIES = ["<article>{}</article>", "<main><article>{}</article></main>", "<main>{}</main>", "<div class='content'>{}</div>",
           "<div class='post'><div class='entry-content'>{}</div></div>", "<section id='article-body'>{}</section>"]
 TEXTS = ["<p data-article>$ $ $</p>", "<p data-article>$</p>", "<p data-article>#.</p>", "<p data-article><b>$<br>$",
-         "<h2 data-article>#</h2>", "<ul><li data-article>$</li><li data-article>#</li></ul>",
+         "<h2 data-article>#</h2>", "<h3 data-article>#</h3><p data-article>$ $</p>", "<h4 data-article># #</h4>",
+         "<ul><li data-article>$</li><li data-article>#</li></ul>",
+         "<ol><li data-article>$</li><li data-article>$ $</li><li data-article>#.</li></ol>",
          "<blockquote data-article>$ $</blockquote>", "<p data-article>$ <a href='/l'>#</a> $ $ $</p>",
          "<div data-article>$ $</div>", "<pre data-article>#</pre>", "<table><tr><td data-article>#</td></tr></table>"]
 
@@ -44,8 +55,19 @@ def _fill(rng: random.Random, fragment: str) -> str:
     return "".join(words(1, 4) if c == "#" else words(6, 30).capitalize() + "." if c == "$" else c for c in fragment)
 
 
-def labelled_pages(count: int = 160, seed: int = 8) -> list[str]:
-    """The same pages for the same arguments."""
+def _renamed(rng: random.Random, page: str) -> str:
+    """The page without class and id names, or with random ones."""
+    names: dict[str, str] = {}
+    drop = rng.random() < 0.5
+
+    def rename(match: re.Match) -> str:
+        return "" if drop else names.setdefault(match[0], f" class='{''.join(rng.choices('abcdefghijklmnop', k=6))}'")
+
+    return re.sub(r" (?:class|id|role)='[^']*'", rename, page)
+
+
+def labelled_pages(count: int = 400, seed: int = 8, renamed: float = 0.5) -> list[str]:
+    """The same pages for the same arguments; a share of ``renamed`` has lost its class names."""
     rng = random.Random(seed)
     pages = []
     for _ in range(count):
@@ -57,5 +79,8 @@ def labelled_pages(count: int = 160, seed: int = 8) -> list[str]:
         before = [rng.choice(HEADERS), rng.choice(MENUS), rng.choice(ADVERTS), rng.choice(NOTICES), rng.choice(FORMS)]
         after = [rng.choice(SIDEBARS), rng.choice(COMMENTS), rng.choice(FORMS), rng.choice(FOOTERS)]
         parts = [*before, rng.choice(BODIES).format("".join(texts)), *after]
-        pages.append(f"<html><head><title>#</title></head><body>{_fill(rng, ''.join(parts))}</body></html>")
+        body = _fill(rng, "".join(parts))
+        if rng.random() < renamed:
+            body = _renamed(rng, body)
+        pages.append(f"<html><head><title>#</title></head><body>{body}</body></html>")
     return pages
