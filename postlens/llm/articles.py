@@ -187,7 +187,7 @@ class Field(NamedTuple):
         return labels[::-1]
 
 
-def train(pages: list[list[Block]], rounds: int = 300, rate: float = 0.5, decay: float = 1e-3) -> Field:
+def train(pages: list[list[Block]], rounds: int = 100, rate: float = 0.5, decay: float = 1e-3) -> Field:
     """Fit the weights by gradient ascent on the likelihood of all pages' labels."""
     names = {f: i for i, f in enumerate(sorted({f for page in pages for b in page for f in b.features}))}
     longest = max(map(len, pages))

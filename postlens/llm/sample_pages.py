@@ -66,7 +66,7 @@ def _renamed(rng: random.Random, page: str) -> str:
     return re.sub(r" (?:class|id|role)='[^']*'", rename, page)
 
 
-def labelled_pages(count: int = 400, seed: int = 8, renamed: float = 0.5) -> list[str]:
+def labelled_pages(count: int = 1200, seed: int = 8, renamed: float = 0.5) -> list[str]:
     """The same pages for the same arguments; a share of ``renamed`` has lost its class names."""
     rng = random.Random(seed)
     pages = []
