@@ -13,13 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import hdbscan, neighbors, pca, selection, title_vectors, umap, vectors
+from ..schemas import KINDS
 from ..session import shared_path
+from ..sources.versioned import read_journal, read_versioned
 
 STUDY_COMMUNITIES = ["StreetVoices", "dailychatter"]
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{tables_dir}/{name}.parquet")
+    """A table of the folder, with the rows of all loads if dumps were loaded into it."""
+    path = f"{tables_dir}/{name}.parquet"
+    if name in KINDS and not read_journal(spark, path).isEmpty():
+        return read_versioned(spark, path, KINDS[name]["schema"])
+    return spark.read.parquet(path)
 
 
 def _out(spark: SparkSession, name: str, out: str | None) -> str:

@@ -7,6 +7,7 @@ import pytest
 from conftest import duck_rows, duck_with, norm, spark_rows
 from postlens.operators import records as R
 from postlens.plans import ingest as I
+from postlens.plans import jobs
 from postlens.sources import versioned
 from postlens.streaming.line_stream import publish
 
@@ -120,6 +121,12 @@ def test_stopped_load_leaves_no_rows(spark, scratch, monkeypatch):
     assert [(r.num, r.id) for r in table] == list(enumerate(["a0", "a1", "a2", "a3", "b0", "b1", "b2"]))
 
 
+def test_jobs_read_loaded_rows(spark, scratch):
+    lines = lines_frame(spark, [changed(id="a"), changed(id="b")], FILES[0])
+    I.load_dumps(spark, lines, "submissions", f"{scratch}/submissions.parquet", FILES[:1])
+    assert sorted(r.num for r in jobs.all_ids(spark, scratch).collect()) == [0, 1]
+
+
 def test_merge_updates_posts(spark, scratch):
     a, b = FILES
     path = f"{scratch}/table"
