@@ -121,7 +121,9 @@ def remove_repeated(docs: DataFrame, key: str = "doc_id", text: str = "text", mi
     """
     spark = docs.sparkSession
     prepare_workers(spark)
-    named = docs.drop(spans).withColumn("_key", F.coalesce(F.col(key).cast("long"), F.lit((1 << 63) - 1)))
+    # Packed into one column, the input's names can't clash with those used here.
+    named = docs.select(F.coalesce(F.col(key).cast("long"), F.lit((1 << 63) - 1)).alias("_key"),
+                        F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != spans)).alias("doc"))
 
     def list_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -133,7 +135,7 @@ def remove_repeated(docs: DataFrame, key: str = "doc_id", text: str = "text", mi
                     [batch.column(0).take(pa.array(units.rows[new] + part.start)),
                      pa.array(units.digests[new].view(np.int64))], ["_key", "digest"])
 
-    units = named.select("_key", F.coalesce(text, F.lit("")).alias("text")).mapInArrow(list_units, "_key long, digest long")
+    units = named.select("_key", F.coalesce(F.col("doc")[text], F.lit("")).alias("text")).mapInArrow(list_units, "_key long, digest long")
     path = shared_path(spark)
     (units.groupBy("digest").agg(F.min("_key").alias("first"), F.max("_key").alias("last"))
      .filter("first < last").select("digest", "first").write.parquet(path))
@@ -159,6 +161,6 @@ def remove_repeated(docs: DataFrame, key: str = "doc_id", text: str = "text", mi
             yield pa.array(out, pa.struct([("text", pa.string()), ("spans", pa.list_(
                 pa.struct([("start", pa.int32()), ("end", pa.int32())])))]))
 
-    done = named.join(repeats, "_key", "left").withColumn("_cut", cut(F.col(text), F.col("_digests")))
-    return done.select(*(F.col("_cut.text").alias(text) if c == text else F.col(f"`{c}`")
+    done = named.join(repeats, "_key", "left").withColumn("_cut", cut(F.col("doc")[text], F.col("_digests")))
+    return done.select(*(F.col("_cut.text").alias(text) if c == text else F.col("doc")[c].alias(c)
                          for c in docs.columns if c != spans), F.col("_cut.spans").alias(spans))

@@ -52,3 +52,15 @@ def test_passages_without_punctuation_go(spark):
 def test_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert passages.remove_repeated(none).count() == 0
+
+
+def test_clashing_columns_and_empty_table(spark):
+    """Columns of the input keep their values, whatever they are called."""
+    text = " ".join(f"word{i}" for i in range(200))
+    names = "doc_id long, text string, _key int, _digests string, _cut int, doc string, digest int, `a.b` int"
+    rows = [(i, text, 10 + i, "d", 20 + i, "x", 30 + i, 40 + i) for i in (1, 2)]
+    docs = spark.createDataFrame(rows, names)
+    got = sorted(passages.remove_repeated(docs).collect())
+    assert [tuple(r)[2:8] for r in got] == [r[2:] for r in rows]
+    assert got[0].text == text and len(got[1].text) < len(text) / 2
+    assert passages.remove_repeated(docs.limit(0)).collect() == []
