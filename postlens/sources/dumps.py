@@ -77,6 +77,14 @@ def read_dump_files(spark: SparkSession, files: dict[str, str]) -> DataFrame:
     return paths.repartition(max(1, len(rows)), "file_name").mapInArrow(_read_files, LINES_SCHEMA)
 
 
+def _parameters(level: int, window_log: int | None):
+    """Compression settings.  A chunk is far smaller than a large window, so its table of far matches is small."""
+    import zstandard
+
+    far = {"enable_ldm": True, "ldm_hash_log": 16} if window_log and window_log > 27 else {}
+    return zstandard.ZstdCompressionParameters.from_level(level, window_log=window_log or 0, **far)
+
+
 def _compress(data: bytes, params) -> bytes:
     """One zstd frame of unknown size, so the frame keeps the requested window."""
     import zstandard
@@ -99,21 +107,21 @@ def _file_key(name: str) -> str:
 
 
 def _compress_chunks(parts_dir: str, window_log: int | None, level: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+    def run(chunk: pa.Table) -> pa.Table:
         import zstandard
 
-        pdf = pdf.sort_values("line_no")
-        name, chunk = pdf["file_name"].iloc[0], int(pdf["_chunk"].iloc[0])
-        params = zstandard.ZstdCompressionParameters.from_level(
-            level, window_log=window_log or 0, enable_ldm=bool(window_log and window_log > 27))
-        data = "".join(line + "\n" for line in pdf["line"]).encode("utf-8")
+        chunk = chunk.sort_by("line_no")
+        name, nth = chunk["file_name"][0].as_py(), chunk["_chunk"][0].as_py()
         folder = os.path.join(local_path(parts_dir), _file_key(name))
         os.makedirs(folder, exist_ok=True)
-        target = os.path.join(folder, f"{chunk:010d}.zst")
+        target = os.path.join(folder, f"{nth:010d}.zst")
+        # One frame of unknown size, so it keeps the requested window.
+        frame = zstandard.ZstdCompressor(compression_params=_parameters(level, window_log)).compressobj()
         with _replacing(target) as fh:
-            fh.write(_compress(data, params))
-        return pd.DataFrame({"file_name": [name], "chunk": [chunk], "lines": [len(pdf)],
-                             "part": [target]})
+            for batch in chunk.select(["line"]).to_batches(max_chunksize=1000):
+                fh.write(frame.compress("".join(line + "\n" for line in batch.column(0).to_pylist()).encode("utf-8")))
+            fh.write(frame.flush())
+        return pa.table({"file_name": [name], "chunk": [nth], "lines": [len(chunk)], "part": [target]})
     return run
 
 
@@ -128,24 +136,24 @@ def _concatenate(out_dir: str, unterminated: frozenset):
         parts = list(pdf["part"])
         with _replacing(target) as out:
             for i, part in enumerate(parts):
-                with open(part, "rb") as fh:
-                    data = fh.read()
-                if name in unterminated and i == len(parts) - 1:
+                if name not in unterminated or i < len(parts) - 1:
+                    with open(part, "rb") as fh:
+                        shutil.copyfileobj(fh, out)
+                else:
+                    with open(part, "rb") as fh:
+                        data = fh.read()
                     # Re-encode the last frame without its final LF.
                     text = zstandard.ZstdDecompressor(max_window_size=MAX_WINDOW) \
                         .stream_reader(data, read_across_frames=True).read()
                     wl = max(10, (zstandard.get_frame_parameters(data).window_size - 1).bit_length())
-                    cparams = zstandard.ZstdCompressionParameters.from_level(
-                        3, window_log=wl, enable_ldm=wl > 27)
-                    data = _compress(text[:-1], cparams)
-                out.write(data)
+                    out.write(_compress(text[:-1], _parameters(3, wl)))
         return pd.DataFrame({"file_name": [name], "lines": [int(pdf["lines"].sum())],
                              "path": [target]})
     return run
 
 
 def write_dump_files(lines: DataFrame, out_dir: str, window_log: int | None = None,
-                     level: int = 3, chunk_lines: int = 200_000,
+                     level: int = 3, chunk_lines: int = 20_000,
                      unterminated: tuple[str, ...] = ()) -> DataFrame:
     """Write every file_name's lines, in line_no order and LF-terminated, as one zstd file
     ``out_dir/<file_name>``; returns the manifest (file_name, lines, path).
@@ -159,8 +167,8 @@ def write_dump_files(lines: DataFrame, out_dir: str, window_log: int | None = No
     chunked = lines.select("file_name", "line_no", "line",
                            F.floor(F.col("line_no") / F.lit(chunk_lines)).cast("long").alias("_chunk"))
     parts = (chunked.groupBy("file_name", "_chunk")
-                    .applyInPandas(_compress_chunks(parts_dir, window_log, level),
-                                   "file_name string, chunk long, lines long, part string"))
+                    .applyInArrow(_compress_chunks(parts_dir, window_log, level),
+                                  "file_name string, chunk long, lines long, part string"))
     manifest = (parts.groupBy("file_name")
                      .applyInPandas(_concatenate(out_dir, frozenset(unterminated)),
                                     "file_name string, lines long, path string"))
