@@ -31,8 +31,8 @@ from pyspark.sql import functions as F
 from ..session import ensure_importable, local_path
 
 LINES_SCHEMA = "file_name string, line_no long, line string"
-_READ_CHUNK = 1 << 24
-_BATCH_LINES = 65536
+#: Bytes of text that are read, and passed on, at once.
+_READ_CHUNK = 1 << 22
 MAX_WINDOW = 1 << 31
 
 
@@ -49,7 +49,7 @@ def _read_files(batches):
     for batch in batches:
         for name, path in zip(batch.column("file_name").to_pylist(), batch.column("path").to_pylist()):
             dctx = zstandard.ZstdDecompressor(max_window_size=MAX_WINDOW)
-            line_no, pending, out = 0, b"", []
+            line_no, pending = 0, b""
             with open(local_path(path), "rb") as fh, \
                     dctx.stream_reader(fh, read_across_frames=True) as reader:
                 while True:
@@ -58,15 +58,11 @@ def _read_files(batches):
                         break
                     parts = (pending + chunk).split(b"\n")
                     pending = parts.pop()
-                    out.extend(p.decode("utf-8") for p in parts)
-                    if len(out) >= _BATCH_LINES:
-                        yield _emit(name, line_no, out)
-                        line_no += len(out)
-                        out = []
+                    if parts:
+                        yield _emit(name, line_no, [p.decode("utf-8") for p in parts])
+                        line_no += len(parts)
             if pending:
-                out.append(pending.decode("utf-8"))
-            if out:
-                yield _emit(name, line_no, out)
+                yield _emit(name, line_no, [pending.decode("utf-8")])
 
 
 def read_dump_files(spark: SparkSession, files: dict[str, str]) -> DataFrame:

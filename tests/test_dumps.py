@@ -1,5 +1,9 @@
 """zstd dump files: writing, and reading back with large windows and odd endings."""
 
+import os
+import subprocess
+import sys
+
 import zstandard
 
 from postlens.sources import dumps
@@ -44,3 +48,25 @@ def test_empty_file(spark, scratch):
     with open(path, "wb") as fh:
         fh.write(zstandard.ZstdCompressor().compress(b""))
     assert dumps.read_dump_files(spark, {"e": path}).count() == 0
+
+
+def test_memory_does_not_grow_with_files(spark, scratch):
+    # Made-up lines that hardly compress, in a process of its own, so that its memory can be told.
+    code = """if True:
+        import os, resource, sys
+        import pyarrow as pa
+        from postlens.sources import dumps
+        lines = [os.urandom(500).hex() for _ in range(20000)]
+        chunk = pa.table({"file_name": ["a"] * 20000, "line_no": range(20000), "line": lines, "_chunk": [0] * 20000})
+        peak = lambda: resource.getrusage(resource.RUSAGE_SELF).ru_maxrss // 1024
+        before = peak()
+        part = dumps._compress_chunks(sys.argv[1], 31, 3)(chunk)["part"][0].as_py()
+        with open(part, "rb") as fh, open(part + ".all", "wb") as out:
+            out.write(fh.read() * 12)
+        batch = pa.RecordBatch.from_pydict({"file_name": ["a"], "path": [part + ".all"]})
+        assert sum(len(b) for b in dumps._read_files([batch])) == 240000
+        print(peak() - before)
+    """
+    done = subprocess.run([sys.executable, "-c", code, scratch], capture_output=True, text=True, check=True,
+                          env=os.environ | {"PYTHONPATH": os.pathsep.join(sys.path)})
+    assert int(done.stdout) < 190
